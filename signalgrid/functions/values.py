@@ -12,7 +12,7 @@ BELOW_ONE = "<1"
 def parse_interest(text: Column | str) -> Column:
     """Interest text to an integer: ``<1`` is 0, anything else its integer value."""
     c = F.col(text) if isinstance(text, str) else text
-    return F.when(F.trim(c) == BELOW_ONE, F.lit(0)).otherwise(F.try_cast(F.trim(c), "int"))
+    return F.when(F.trim(c) == BELOW_ONE, F.lit(0)).otherwise(F.trim(c).try_cast("int"))
 
 
 def direction_label(x: Column | str, threshold: float) -> Column:

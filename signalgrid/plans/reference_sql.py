@@ -6,14 +6,26 @@ returns, and the tests compare the two.
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
+INCLUDE = re.compile(r"\{\{(\w+)\}\}")
 
 
 def reference_sql(name: str) -> str:
-    """The SQL stating the result of query ``name``."""
-    return (SQL_DIR / f"{name}.sql").read_text()
+    """The SQL stating the result of query ``name``.
+
+    ``{{other}}`` inside a file stands for the SQL of query ``other``, used as a subquery.
+    """
+    text = (SQL_DIR / f"{name}.sql").read_text()
+    for other in INCLUDE.findall(text):
+        text = text.replace("{{" + other + "}}", _strip_comments(reference_sql(other)))
+    return text
+
+
+def _strip_comments(sql: str) -> str:
+    return "\n".join(line for line in sql.splitlines() if not line.lstrip().startswith("--"))
 
 
 def reference_names() -> list[str]:

@@ -6,7 +6,10 @@ import glob
 import math
 import os
 
+import datetime
+
 import duckdb
+import numpy as np
 import pandas as pd
 
 
@@ -20,18 +23,19 @@ def duckdb_result(sql: str, data_dir: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
+    if isinstance(v, np.generic):
+        v = v.item()
     if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, 6)
-    if isinstance(v, pd.Timestamp):
-        if v is pd.NaT:
-            return None
-        return v.tz_localize(None) if v.tzinfo else v
-    if hasattr(v, "tolist"):
-        return tuple(_norm(x) for x in v.tolist())
+        return None if math.isnan(v) else round(v, 6)
+    if isinstance(v, (pd.Timestamp, datetime.datetime)):
+        t = pd.Timestamp(v)
+        return t.tz_convert("UTC").tz_localize(None) if t.tzinfo else t
+    if isinstance(v, datetime.date):
+        return pd.Timestamp(v)
+    if isinstance(v, np.ndarray):
+        v = v.tolist()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v
@@ -40,7 +44,7 @@ def _norm(v):
 def rows(df: pd.DataFrame, cols: list[str]) -> list[tuple]:
     out = []
     for rec in df[cols].itertuples(index=False, name=None):
-        out.append(tuple(_norm(x) if not (isinstance(x, float) and math.isnan(x)) else None for x in rec))
+        out.append(tuple(_norm(x) for x in rec))
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
