@@ -16,9 +16,13 @@ INCLUDE = re.compile(r"\{\{(\w+)\}\}")
 def reference_sql(name: str) -> str:
     """The SQL stating the result of query ``name``.
 
-    ``{{other}}`` inside a file stands for the SQL of query ``other``, used as a subquery.
+    ``{{other}}`` inside a file stands for the SQL of query ``other``, or of a shared part
+    in ``sql/parts``, used as a subquery.
     """
-    text = (SQL_DIR / f"{name}.sql").read_text()
+    path = SQL_DIR / f"{name}.sql"
+    if not path.exists():
+        path = SQL_DIR / "parts" / f"{name}.sql"
+    text = path.read_text()
     for other in INCLUDE.findall(text):
         text = text.replace("{{" + other + "}}", _strip_comments(reference_sql(other)))
     return text
