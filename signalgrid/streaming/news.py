@@ -2,8 +2,13 @@
 
 Each job reads fetched article batches from a folder as they land (one micro-batch may hold
 several fetch batches), drops rows fetched more than the look-back after their crawl, and
-keeps its result up to date in an exactly-once Parquet sink. Duplicates across fetches are
-dropped with state held only while the watermark on crawl time allows a repeat to arrive.
+keeps its result up to date in an exactly-once Parquet sink.
+
+Whether a row is on time is decided by the row itself (crawl time against its batch start),
+not by when it arrives, so no watermark drops rows: files may land in any order. Repeats
+across fetches are removed by streaming de-duplication whose state is the set of distinct
+keys seen; on a cluster, run it with the RocksDB state store provider so that state lives on
+disk rather than in executor memory.
 """
 
 from __future__ import annotations
@@ -16,11 +21,9 @@ from pyspark.sql import functions as F
 
 from signalgrid.operators import news
 from signalgrid.sources.news import ARTICLE_SCHEMA, flatten_articles, on_time
-from signalgrid.streaming.sinks import batch_writer, read_batches, run_available
+from signalgrid.streaming.sinks import batch_writer, latest_per_key, read_batches, run_available
 
 LOOK_BACK_HOURS = 6
-# Watermark delay: the look-back plus a margin, so no on-time row is ever late for the state.
-LATENESS = "12 hours"
 
 
 def read_article_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
@@ -44,7 +47,7 @@ def keyword_counts(spark: SparkSession, source: str, keywords: DataFrame, sink:
     """
     rows = on_time_articles(read_article_stream(spark, source))
     matches = news.title_keywords(rows.select("uuid", "title", "crawled_ts"), keywords)
-    firsts = matches.withWatermark("hour", LATENESS).dropDuplicatesWithinWatermark(["hour", "keyword", "uuid"])
+    firsts = matches.dropDuplicates(["hour", "keyword", "uuid"])
 
     def write(df: DataFrame, batch_id: int) -> None:
         batch_writer(sink)(df.groupBy("hour", "keyword").agg(F.count(F.lit(1)).alias("articles")), batch_id)
@@ -61,7 +64,7 @@ def keyword_counts_result(spark: SparkSession, sink: str) -> DataFrame:
 def article_counts(spark: SparkSession, source: str, sink: str, checkpoint: str) -> None:
     """Processes available article files into distinct on-time articles per fetch category."""
     rows = on_time_articles(read_article_stream(spark, source)).select("fetch_category", "uuid", "crawled_ts")
-    firsts = rows.withWatermark("crawled_ts", LATENESS).dropDuplicatesWithinWatermark(["fetch_category", "uuid"])
+    firsts = rows.dropDuplicates(["fetch_category", "uuid"])
 
     def write(df: DataFrame, batch_id: int) -> None:
         batch_writer(sink)(df.groupBy("fetch_category").agg(F.count(F.lit(1)).alias("articles")), batch_id)
@@ -77,19 +80,22 @@ def article_counts_result(spark: SparkSession, sink: str) -> DataFrame:
 def category_search(spark: SparkSession, source: str, taxonomy: DataFrame, sink: str, checkpoint: str) -> None:
     """Processes available article files into on-time searched articles, written by category.
 
-    A repeat of an article and category within the watermark is dropped; the first counted
-    row, from the earliest fetch, is kept.
+    One streaming aggregate per (category, article) keeps the counted row with the earliest
+    batch start, then smallest fetch category; each micro-batch writes the keys it changed,
+    partitioned by category, and the latest write per key is the current row.
     """
     rows = news.searchable(on_time_articles(read_article_stream(spark, source)))
     found = news.search_categories(rows.select("uuid", "title", "crawled_ts", "batch_start", "fetch_category"), taxonomy)
-    firsts = found.withWatermark("crawled_ts", LATENESS).dropDuplicatesWithinWatermark(["category", "uuid"]).select(
-        "category", "uuid", "title", F.col("crawled_ts").alias("crawled")
-    )
-    run_available(firsts.writeStream.foreachBatch(batch_writer(sink, ["category"])), checkpoint)
+    order = F.struct("batch_start", "fetch_category")
+    kept = found.groupBy("category", "uuid").agg(
+        F.min_by(F.struct("title", F.col("crawled_ts").alias("crawled")), order).alias("_r")
+    ).select("category", "uuid", "_r.title", "_r.crawled")
+    query = kept.writeStream.outputMode("update").foreachBatch(batch_writer(sink, ["category"]))
+    run_available(query, checkpoint)
 
 
 def category_search_result(spark: SparkSession, sink: str) -> DataFrame:
-    return read_batches(spark, sink).select("category", "uuid", "title", "crawled")
+    return latest_per_key(read_batches(spark, sink), ["category", "uuid"]).select("category", "uuid", "title", "crawled")
 
 
 def merge_batches(spark: SparkSession, source: str, store: str, checkpoint: str) -> None:
@@ -102,10 +108,14 @@ def merge_batches(spark: SparkSession, source: str, store: str, checkpoint: str)
     rows = flatten_articles(read_article_stream(spark, source))
 
     def upsert(df: DataFrame, batch_id: int) -> None:
-        incoming = news.article_store(df).withColumn("batches", F.lit(None))
-        incoming = df.groupBy("uuid").agg(F.array_distinct(F.collect_list("batch_start")).alias("batches")).join(
-            incoming.drop("batches"), "uuid"
+        incoming = news.article_store(df)
+        extra = df.groupBy("uuid").agg(
+            F.array_distinct(F.collect_list("batch_start")).alias("batches"),
+            F.min_by(
+                "fetch_category", F.struct((-F.unix_micros("batch_start")).alias("b"), F.col("fetch_category").alias("c"))
+            ).alias("kept_category"),
         )
+        incoming = incoming.join(extra, "uuid")
         previous = _latest_version(spark, store, before=batch_id)
         merged = incoming if previous is None else _merge(previous, incoming)
         merged.write.mode("overwrite").parquet(os.path.join(store, f"version={batch_id}"))
@@ -130,7 +140,9 @@ def _latest_version(spark: SparkSession, store: str, before: int | None = None)
 def _merge(old: DataFrame, new: DataFrame) -> DataFrame:
     both = old.alias("o").join(new.alias("n"), "uuid", "full")
     newer = F.col("n.last_batch").isNotNull() & (
-        F.col("o.last_batch").isNull() | (F.col("n.last_batch") >= F.col("o.last_batch"))
+        F.col("o.last_batch").isNull()
+        | (F.col("n.last_batch") > F.col("o.last_batch"))
+        | ((F.col("n.last_batch") == F.col("o.last_batch")) & (F.col("n.kept_category") < F.col("o.kept_category")))
     )
     batches = F.array_distinct(F.concat(F.coalesce("o.batches", F.array()), F.coalesce("n.batches", F.array())))
     return both.select(
@@ -144,10 +156,11 @@ def _merge(old: DataFrame, new: DataFrame) -> DataFrame:
             F.array_distinct(F.concat(F.coalesce("o.categories", F.array()), F.coalesce("n.categories", F.array())))
         ).alias("categories"),
         batches.alias("batches"),
+        F.when(newer, F.col("n.kept_category")).otherwise(F.col("o.kept_category")).alias("kept_category"),
     )
 
 
 def store_result(spark: SparkSession, store: str) -> DataFrame:
     """The latest version of the article store."""
     latest = _latest_version(spark, store)
-    return latest.drop("batches")
+    return latest.drop("batches", "kept_category")
