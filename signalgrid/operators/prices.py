@@ -22,10 +22,9 @@ def forward_returns(df: DataFrame, keys: list[str]) -> DataFrame:
     """``ret`` = next close minus close; ``ret_pct`` = ret over the next close, in percent."""
     w = Window.partitionBy(*keys).orderBy("hour")
     nxt = F.lead("close").over(w)
-    return df.withColumn("_next", nxt).select(
-        "*",
-        (F.col("_next") - F.col("close")).alias("ret"),
-    ).withColumn("ret_pct", F.try_divide(F.col("ret"), F.col("_next")) * F.lit(100.0)).drop("_next")
+    ret = F.col("_next") - F.col("close")
+    pct = F.try_divide(ret, F.col("_next")) * F.lit(100.0)
+    return df.withColumn("_next", nxt).select("*", ret.alias("ret"), pct.alias("ret_pct")).drop("_next")
 
 
 def normalize_returns(df: DataFrame, keys: list[str]) -> DataFrame:

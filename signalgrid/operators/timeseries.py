@@ -6,8 +6,6 @@ series of the grid: at most one row per hour of the span, whatever the size of t
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -78,19 +76,3 @@ def lag_arrays(keys: list[str], vector: str, width: int, lags: int = 24, order:
     w = Window.partitionBy(*keys).orderBy(order)
     zeros = F.array_repeat(F.lit(0.0), width)
     return F.flatten(F.array(*[F.coalesce(F.lag(F.col(vector), i).over(w), zeros) for i in range(1, lags + 1)]))
-
-
-def shift_lagged(vectors: DataFrame, time: str, lags: int = 24) -> DataFrame:
-    """Sends each hour's vector to the ``lags`` later hours it is a lag of, tagged with the lag.
-
-    A fan-out of a fixed factor, joined back by hour, instead of a window over all hours of a
-    series that is shared by every key (which would be one task).
-    """
-    return vectors.select(
-        "*", F.explode(F.sequence(F.lit(1), F.lit(lags))).alias("lag")
-    ).withColumn(time, F.col(time) + F.make_dt_interval(F.lit(0), F.col("lag")))
-
-
-def ceil_count(n: int, fraction: float) -> int:
-    """``ceil(fraction * n)``, as the split uses it."""
-    return math.ceil(fraction * n)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalgrid.functions.values import direction_label
 from signalgrid.operators.prices import GRID_END, GRID_START, THRESHOLD, label_prices
 from signalgrid.operators.timeseries import chronological_split as split_rows
 from signalgrid.plans.common import Run, day_number
@@ -69,11 +68,9 @@ def label_threshold_sweep(spark: SparkSession, data_dir: str, thresholds=SWEEP_T
         F.explode(F.array(*[F.lit(float(t)) for t in thresholds])).alias("threshold"),
         "ret_norm",
     )
-    label = direction_label(F.col("ret_norm"), 0.0)
     t = F.col("threshold")
     up = F.col("ret_norm") > t
     down = F.col("ret_norm") < -t
-    del label
     return per.groupBy("ticker", "threshold").agg(
         F.count(F.when(up, 1)).alias("up"),
         F.count(F.when(down, 1)).alias("down"),
