@@ -13,7 +13,7 @@ from signalgrid.plans.prices import price_labels
 
 def event_design(run: Run, start: str = GRID_START, end: str = GRID_END) -> DataFrame:
     """Label and 24 lags of every keyword's hourly article count, per ticker and hour."""
-    prices = price_labels(run, start, end)
+    prices = price_labels(run, start, end).select("ticker", "hour", "label")
     return event_matrix(prices, news.news_counts(run), news.keywords(run), start, end)
 
 
