@@ -13,6 +13,8 @@ from signalgrid.sources.news import flatten_articles
 from signalgrid.sources.terms import keyword_list
 
 AS_OF = "2025-03-15 12:00:00"
+# Groups whose estimated distinct count is below this are counted exactly.
+EXACT_BELOW = 2000
 LOOK_BACK_HOURS = 6
 
 
@@ -91,11 +93,24 @@ def article_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.rollup(F.col("fetch_category").alias("category")).agg(F.countDistinct("uuid").alias("articles"))
 
 
-def approx_distinct_articles(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct articles per fetch category and UTC fetch day (HyperLogLog++)."""
+def approx_distinct_articles(
+    spark: SparkSession, data_dir: str, rsd: float = 0.01, exact_below: int = EXACT_BELOW
+) -> DataFrame:
+    """Estimated distinct articles per fetch category and UTC fetch day.
+
+    Each group gets a HyperLogLog++ estimate in one aggregate. A sketch cannot promise a small
+    relative error on a handful of articles, so groups estimated below ``exact_below`` are
+    counted exactly by a second pass over just their rows; above it the sketch's error is a
+    small fraction of the count.
+    """
     rows = Run(spark, data_dir, "approx_distinct_articles").table("news_articles")
-    return rows.groupBy("fetch_category", F.to_date("batch_start").alias("day")).agg(
-        F.approx_count_distinct("uuid", rsd).alias("articles")
+    keyed = rows.select("fetch_category", F.to_date("batch_start").alias("day"), "uuid")
+    keys = ["fetch_category", "day"]
+    est = keyed.groupBy(*keys).agg(F.approx_count_distinct("uuid", rsd).alias("est"))
+    small = est.filter(F.col("est") < exact_below).select(*keys)
+    exact = keyed.join(small, keys, "left_semi").groupBy(*keys).agg(F.countDistinct("uuid").alias("exact"))
+    return est.join(exact, keys, "left").select(
+        *keys, F.coalesce("exact", "est").cast("bigint").alias("articles")
     )
 
 
