@@ -55,3 +55,19 @@ def test_interpolation_and_labels_match_pandas(spark, closes):
     assert np.allclose(got["close"].astype(float), s, equal_nan=True)
     assert np.allclose(got["ret_norm"].astype(float), norm, equal_nan=True)
     assert list(got["label"]) == list(label)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.booleans(), st.integers(0, 100)), min_size=1, max_size=12))
+def test_upsampling_matches_pandas_forward_fill(spark, days):
+    from signalgrid.operators.interest import upsample_daily
+
+    listed = [(i, v) for i, (keep, v) in enumerate(days) if keep or i == 0]
+    rows = [("k", "US", dt.date(2024, 1, 1) + dt.timedelta(days=i), v) for i, v in listed]
+    daily = spark.createDataFrame(rows, "keyword string, geo string, day date, value int")
+    got = upsample_daily(daily).orderBy("hour").toPandas()
+
+    series = pd.Series({pd.Timestamp(d): v for _, _, d, v in rows})
+    want = series.resample("1h").ffill()
+    assert list(got["hour"]) == list(want.index)
+    assert list(got["value"]) == list(want.astype(int))
