@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalgrid.llm.bloom import blocks_for, key_filter, mark_possible
+from signalgrid.llm.storage import stored
 from signalgrid.sources.tables import read_table
 
 
@@ -39,7 +40,8 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         id_col, F.col(id_col).alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), digest
     )
     rows = marked.where("_repeats").select(id_col, digest).groupBy("text_sha256", id_col).agg(F.count("*").alias("_rows"))
-    groups = rows.groupBy("text_sha256").agg(F.max(id_col).alias("keep_id"), F.sum("_rows").alias("group_size"))
+    # A stored table on one side of the join lets Spark split a group that holds much of the rows.
+    groups = stored(rows.groupBy("text_sha256").agg(F.max(id_col).alias("keep_id"), F.sum("_rows").alias("group_size")), "copy-groups")
     repeated = (
         rows.join(groups, "text_sha256")
         .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_rows"))))
