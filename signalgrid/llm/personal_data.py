@@ -64,7 +64,7 @@ def _valid(kind: str, text: Column) -> Column:
     if kind == "ip":
         return F.rlike(text, F.lit(rf"^{OCTET}(?:\.{OCTET}){{3}}$"))
     if kind == "card":
-        return _digits(text).between(13, 19) & F.luhn_check(F.regexp_replace(text, "[^0-9]", ""))
+        return _digits(text).between(13, 19) & F.call_function("luhn_check", F.regexp_replace(text, "[^0-9]", ""))
     if kind == "phone":
         return _digits(text).between(9, 15)
     return F.lit(True)
