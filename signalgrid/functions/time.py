@@ -11,8 +11,8 @@ ORDER_TIME_FORMAT = "M/d/yyyy h:mm:ss a"
 OPEN_ORDER_MARKER = "1/1/0001 12:00:00 AM"
 # Broker server time runs this many hours ahead of UTC, with no daylight saving.
 SERVER_HOURS_AHEAD = 8
-# ISO-8601 with milliseconds and a UTC offset, e.g. 2025-01-01T02:30:00.000+02:00.
-ISO_OFFSET_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
+# ISO-8601 with a UTC offset, e.g. 2025-01-01T02:30:00.000+02:00; seconds and their fraction may be missing.
+ISO_OFFSET_FORMAT = "yyyy-MM-dd'T'HH:mm[:ss][.SSS]XXX"
 
 
 def quote_timestamp(date: Column | str, time: Column | str) -> Column:
@@ -48,7 +48,7 @@ def is_open_order(close_time: Column | str) -> Column:
 
 
 def offset_to_utc(text: Column | str) -> Column:
-    """ISO-8601 text with a UTC offset to the UTC instant, keeping milliseconds."""
+    """ISO-8601 text with a UTC offset to the UTC instant, with or without seconds and milliseconds."""
     c = F.col(text) if isinstance(text, str) else text
     return F.try_to_timestamp(c, F.lit(ISO_OFFSET_FORMAT))
 

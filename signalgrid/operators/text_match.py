@@ -49,7 +49,8 @@ def match_terms(
 ) -> DataFrame:
     """Rows of ``docs`` joined to the terms found in column ``text``.
 
-    Identical input rows may come out once or once each; callers count distinct ids.
+    Each input row comes out once for each term or group it matches, repeated rows included. Only
+    a stream matched against a large dictionary may repeat a row for several terms of a group.
 
     ``mode`` is ``substring`` (the term anywhere) or ``word`` (bounded by the text's ends or by
     characters that are neither letters nor digits). Texts and terms are compared as given;
@@ -90,17 +91,27 @@ def _joined(docs: DataFrame, text: str, terms: DataFrame, term: str, mode: str,
     cols = docs.columns
     lengths = sorted(int(r[0]) for r in terms.select(F.length(term)).distinct().collect())
     t = F.col(text)
-    cut = docs.filter(t.isNotNull() & (F.length(t) > 0)).select(
-        *cols, F.explode(F.array(*[F.lit(x) for x in lengths])).alias("_len")
-    )
-    cut = cut.filter(F.col("_len") <= F.length(t)).select(
-        *cols, "_len", F.explode(F.sequence(F.lit(1), F.length(t) - F.col("_len") + 1)).alias("_pos")
-    )
-    if mode == WORD:
-        end = F.col("_pos") + F.col("_len")
-        before = (F.col("_pos") > 1) & _is_word_char(F.substring(t, F.col("_pos") - 1, F.lit(1)))
+
+    def free(start: Column, length: Column) -> Column:
+        if mode == SUBSTRING:
+            return F.lit(True)
+        end = start + length
+        before = (start > 1) & _is_word_char(F.substring(t, start - 1, F.lit(1)))
         after = (end <= F.length(t)) & _is_word_char(F.substring(t, end, F.lit(1)))
-        cut = cut.filter(~before & ~after)
-    pieces = cut.select(*cols, F.substring(t, F.col("_pos"), F.col("_len")).alias("_piece"))
-    found = pieces.join(terms.withColumnRenamed(term, "_piece"), "_piece")
-    return found.select(*cols, key).distinct()
+        return ~before & ~after
+
+    def cut(length: Column) -> Column:
+        starts = F.filter(F.sequence(F.lit(1), F.length(t) - length + 1), lambda p: free(p, length))
+        return F.transform(starts, lambda p: F.substring(t, p, length))
+
+    fitting = F.filter(F.array(*[F.lit(x) for x in lengths]), lambda n: n <= F.length(t))
+    pieces = F.array_distinct(F.flatten(F.transform(fitting, cut)))
+    rows = docs.filter(t.isNotNull() & (F.length(t) > 0))
+    if group and not docs.isStreaming:
+        rows = rows.withColumn("_row", F.monotonically_increasing_id())
+    found = rows.withColumn("_piece", F.explode(pieces)).join(terms.withColumnRenamed(term, "_piece"), "_piece")
+    if not group:
+        return found.select(*cols, F.col("_piece").alias(term))
+    if not docs.isStreaming:
+        found = found.dropDuplicates(["_row", group])
+    return found.select(*cols, group)

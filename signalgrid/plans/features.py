@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from signalgrid.operators.features import event_matrix, movement_matrix
 from signalgrid.operators.prices import GRID_END, GRID_START
+from signalgrid.operators.timeseries import chronological_split
 from signalgrid.plans import interest, news, orders
 from signalgrid.plans.common import Run
 from signalgrid.plans.prices import price_labels
@@ -17,6 +18,12 @@ def event_design(run: Run, start: str = GRID_START, end: str = GRID_END) -> Data
     return event_matrix(prices, news.news_counts(run), news.keywords(run), start, end)
 
 
+def split_event_design(run: Run, start: str = GRID_START, end: str = GRID_END) -> DataFrame:
+    """The event matrix with its chronological split, which is decided before the wide features join."""
+    prices = chronological_split(price_labels(run, start, end).select("ticker", "hour", "label"), ["ticker"])
+    return event_matrix(prices, news.news_counts(run), news.keywords(run), start, end)
+
+
 def event_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Design matrix for the event model over the default grid."""
     return event_design(Run(spark, data_dir, "event_features"))

@@ -20,7 +20,9 @@ from signalgrid.operators.models import (
     SCORING_ROUNDS,
     best_round,
     class_probabilities,
+    Trees,
     fit_binary,
+    load_model,
     probability,
     save_model,
     split_counts,
@@ -31,7 +33,7 @@ from signalgrid.operators.prices import GRID_END, GRID_START
 from signalgrid.operators.timeseries import chronological_split
 from signalgrid.plans import interest
 from signalgrid.plans.common import Run
-from signalgrid.plans.features import event_design, movement_design
+from signalgrid.plans.features import movement_design, split_event_design
 
 SPLIT = ["split"]
 MOVEMENT_START = "2025-04-01 00:00:00"
@@ -42,11 +44,10 @@ CLASS_NAMES = ("p_steady", "p_up", "p_down")
 class EventModel:
     """The event model of one run: training rows, the fitted trees and the stopping round."""
 
-    def __init__(self, run: Run, start: str = GRID_START, end: str = GRID_END, params: dict = EVENT_PARAMS):
-        design = event_design(run, start, end)
-        rows = chronological_split(design, ["ticker"]).select(
-            "ticker", "hour", "split", event_target("label").alias("target"), "features"
-        )
+    def __init__(self, run: Run, design: DataFrame | None = None, params: dict = EVENT_PARAMS):
+        """``design`` has ticker, hour, split, label and features; by default the run's event matrix."""
+        design = design or split_event_design(run, GRID_START, GRID_END)
+        rows = design.select("ticker", "hour", "split", event_target("label").alias("target"), "features")
         self.run = run
         self.rows = run.save(rows, "event_rows")
         self.params = params
@@ -55,7 +56,8 @@ class EventModel:
         """Fits up to ``max_rounds`` rounds, stopping ``patience`` rounds after the best test AUC.
 
         Boosting rounds are fitted in growing batches; every prefix of a longer fit equals the
-        shorter fit, so the curve and the stopping round are those of one long fit.
+        shorter fit, so the curve and the stopping round are those of one long fit. The model
+        that is saved has just the rounds that score.
         """
         spark = self.run.spark
         vec = with_vectors(self.rows).persist(StorageLevel.MEMORY_AND_DISK)
@@ -70,9 +72,13 @@ class EventModel:
             if stop is not None or cap >= max_rounds:
                 break
             cap = min(max_rounds, cap * 2)
+        self.stop = stop or trees.rounds
+        scoring = min(SCORING_ROUNDS, self.stop)
+        if scoring < trees.rounds:
+            model = fit_binary(train, "target", self.params, scoring)
+            trees = save_model(spark, model, self.run.path("event_model"))
         vec.unpersist()
         self.model, self.trees = model, trees
-        self.stop = stop or trees.rounds
         test_auc = [test.get(r) for r in range(1, self.stop + 1)]
         self.best = best_round(test_auc)
         self.curve = [r for r in curve if r["round"] <= self.stop]
@@ -83,10 +89,14 @@ class EventModel:
         ).withColumn("round", (F.col("_r") + 1).cast("int"))
         return metrics.roc_auc(per_round, "target", "_m", ["round", "split"]).select("round", "split", "auc")
 
-    def scored(self, rounds: int = SCORING_ROUNDS) -> DataFrame:
-        """Every row with the probability of a move given by the first ``rounds`` rounds."""
-        n = min(rounds, self.stop)
-        p = probability(self.trees.margin(F.col("features"), n))
+    def load(self, path: str) -> None:
+        """Scores with a model saved by an earlier run instead of training one."""
+        self.model = load_model(path)
+        self.trees = Trees(self.run.spark, path, self.model.treeWeights)
+
+    def scored(self) -> DataFrame:
+        """Every row with the probability of a move."""
+        p = probability(self.trees.margin(F.col("features")))
         return self.rows.select("ticker", "hour", "split", "target", p.alias("event_probability"))
 
     def curve_frame(self) -> DataFrame:
@@ -117,11 +127,17 @@ def validation_curve(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return run.save(model.curve_frame(), "validation_curve")
 
 
-def stack_event_score(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Event probabilities of every hour, written as a stage table and read back."""
+def stack_event_score(spark: SparkSession, data_dir: str, out_dir: str | None = None, model_path: str | None = None) -> DataFrame:
+    """Event probabilities of every hour, written as a stage table and read back.
+
+    ``model_path`` is the ``event_model`` folder of an earlier run; without it a model is fitted.
+    """
     run = Run(spark, data_dir, "stack_event_score", out_dir)
     model = EventModel(run)
-    model.train()
+    if model_path:
+        model.load(model_path)
+    else:
+        model.train()
     return run.save(model.scored().select("ticker", "hour", "event_probability"), "event_probability")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +15,8 @@ from signalgrid.sources.news import flatten_articles
 from signalgrid.sources.terms import keyword_list
 
 AS_OF = "2025-03-15 12:00:00"
-# Groups whose estimated distinct count is below this are counted exactly.
-EXACT_BELOW = 2000
+# Sketches of 2 ** 14 buckets: an error of about 0.8% for large groups, next to none for small ones.
+SKETCH_SIZE = 14
 LOOK_BACK_HOURS = 6
 
 
@@ -23,6 +25,18 @@ def articles(run: Run) -> DataFrame:
     return flatten_articles(run.table("news_articles"))
 
 
+def recent_articles(run: Run, as_of: str, hours: int) -> DataFrame:
+    """Articles crawled in the ``hours`` up to ``as_of``.
+
+    Crawl times are text in local time. No offset from UTC exceeds 18 hours, so the scan can
+    skip all texts further away than that before any is parsed.
+    """
+    end = datetime.fromisoformat(as_of)
+    low, high = end - timedelta(hours=hours + 18), end + timedelta(hours=18, minutes=1)
+    near = F.col("crawled").between(low.isoformat()[:16], high.isoformat()[:16])
+    return news.recent(flatten_articles(run.table("news_articles").where(near)), as_of, hours)
+
+
 def keywords(run: Run) -> DataFrame:
     return keyword_list(run.table("news_terms"))
 
@@ -67,7 +81,7 @@ def search_news(spark: SparkSession, data_dir: str) -> DataFrame:
 def recent_news(spark: SparkSession, data_dir: str, as_of: str = AS_OF, hours: int = LOOK_BACK_HOURS) -> DataFrame:
     """Articles crawled in the ``hours`` up to ``as_of``, with their first crawl and title."""
     run = Run(spark, data_dir, "recent_news")
-    rows = news.recent(articles(run), as_of, hours)
+    rows = recent_articles(run, as_of, hours)
     return news.first_seen(rows, ["uuid"])
 
 
@@ -76,7 +90,7 @@ def news_collection_batch(
 ) -> DataFrame:
     """One run of the hourly collector: recent articles found per category, one file each."""
     run = Run(spark, data_dir, "news_collection_batch", out_dir)
-    rows = news.searchable(news.recent(articles(run), as_of, hours))
+    rows = news.searchable(recent_articles(run, as_of, hours))
     found = news.search_categories(rows, run.table("term_categories")).select("category", "uuid").distinct()
     out = run.save(found, "collected")
     batch = F.to_timestamp(F.lit(as_of)) - F.make_dt_interval(F.lit(0), F.lit(hours))
@@ -93,25 +107,11 @@ def article_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.rollup(F.col("fetch_category").alias("category")).agg(F.countDistinct("uuid").alias("articles"))
 
 
-def approx_distinct_articles(
-    spark: SparkSession, data_dir: str, rsd: float = 0.01, exact_below: int = EXACT_BELOW
-) -> DataFrame:
-    """Estimated distinct articles per fetch category and UTC fetch day.
-
-    Each group gets a HyperLogLog++ estimate in one aggregate. A sketch cannot promise a small
-    relative error on a handful of articles, so groups estimated below ``exact_below`` are
-    counted exactly by a second pass over just their rows; above it the sketch's error is a
-    small fraction of the count.
-    """
+def approx_distinct_articles(spark: SparkSession, data_dir: str, sketch_size: int = SKETCH_SIZE) -> DataFrame:
+    """Estimated distinct articles per fetch category and UTC fetch day: one scan, one sketch a group."""
     rows = Run(spark, data_dir, "approx_distinct_articles").table("news_articles")
-    keyed = rows.select("fetch_category", F.to_date("batch_start").alias("day"), "uuid")
-    keys = ["fetch_category", "day"]
-    est = keyed.groupBy(*keys).agg(F.approx_count_distinct("uuid", rsd).alias("est"))
-    small = est.filter(F.col("est") < exact_below).select(*keys)
-    exact = keyed.join(small, keys, "left_semi").groupBy(*keys).agg(F.countDistinct("uuid").alias("exact"))
-    return est.join(exact, keys, "left").select(
-        *keys, F.coalesce("exact", "est").cast("bigint").alias("articles")
-    )
+    sketch = F.hll_sketch_agg("uuid", sketch_size)
+    return rows.groupBy("fetch_category", F.to_date("batch_start").alias("day")).agg(F.hll_sketch_estimate(sketch).alias("articles"))
 
 
 def merged_articles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# Widest hourly table that is read back.
+MAX_SERIES = 100_000
+
+
 def save_stage(df: DataFrame, path: str) -> DataFrame:
     """Writes ``df`` as a Parquet stage table and returns the table read back.
 
@@ -35,20 +39,18 @@ def write_wide_hourly_csv(long: DataFrame, path: str, series: str, value: str, n
 
     The first column is ``time``, then one column per name in ``names``, empty where the series
     has no row. Lines are built as text, so series names that differ only in case stay apart.
-    The file is a single part: its width is the number of series and its length the number of
-    hours, neither of which grows with the feeds.
+    The file is a single part, written by one task: its width grows with the number of series.
     """
-    idx = {n: i for i, n in enumerate(names)}
-    mapping = F.create_map(*[x for n in names for x in (F.lit(n), F.lit(idx[n]))])
+    index = long.sparkSession.createDataFrame(list(enumerate(names)), f"_i int, `{series}` string")
     cells = (
-        long.select(time, mapping[F.col(series)].alias("_i"), F.col(value).cast("string").alias("_v"))
+        long.join(index, series).select(time, "_i", F.col(value).cast("string").alias("_v"))
         .groupBy(time)
         .agg(F.map_from_entries(F.collect_list(F.struct("_i", "_v"))).alias("_m"))
     )
     line = F.concat_ws(
         ",",
         F.date_format(time, "yyyy-MM-dd HH:mm:ss"),
-        *[_csv_field(F.col("_m")[F.lit(i)]) for i in range(len(names))],
+        F.transform(F.sequence(F.lit(0), F.lit(len(names) - 1)), lambda i: _csv_field(F.col("_m")[i])),
     )
     body = cells.select(F.lit(1).alias("_part"), F.col(time).alias("_t"), line.alias("value"))
     header_line = ",".join(['"' + n.replace('"', '""') + '"' for n in [time, *names]])
@@ -69,7 +71,7 @@ def read_wide_hourly_csv(spark: SparkSession, path: str, series: str, value: str
     Columns are read by position; the header row supplies the series names, so names are
     kept exactly, spaces and capitals included.
     """
-    raw = spark.read.option("header", False).csv(path)
+    raw = spark.read.option("header", False).option("escape", '"').option("maxColumns", MAX_SERIES).csv(path)
     cols = raw.columns
     header = raw.filter(F.col(cols[0]) == time).first()
     names = [header[c] for c in cols[1:]]

@@ -16,11 +16,16 @@ from signalgrid.operators.models import (
     load_model,
     probability,
     save_model,
+    split_counts,
     stop_round,
     with_vectors,
 )
 
 
+from signalgrid.plans.common import Run
+from signalgrid.plans.models import EventModel
+
+
 @pytest.fixture(scope="module")
 def planted(spark):
     # Made-up rows for the test: the label is 1 exactly when the third feature exceeds 0.5.
@@ -61,3 +66,25 @@ def test_class_probabilities_sum_to_one(spark, planted):
 def test_early_stopping_rule():
     assert stop_round([0.5, 0.6] + [0.55] * 10) == 12
     assert stop_round([0.5 + i / 100 for i in range(30)]) is None
+
+
+def test_saved_event_model_gives_the_returned_probabilities(spark, scratch_dir):
+    # Made-up rows for the test: large moves follow a high first feature, with some exceptions.
+    hours = [("EURUSD", i, "train" if i < 340 else "test", int((i * 7 % 10 > 6) ^ (i % 17 == 0)), [float(i * 7 % 10), float(i % 3)]) for i in range(400)]
+    design = spark.createDataFrame(hours, "ticker string, hour int, split string, label int, features array<double>")
+    run = Run(spark, "", "planted_event_model", os.path.join(scratch_dir, "planted_event"))
+    model = EventModel(run, design)
+    model.train(patience=3, max_rounds=12, first_cap=12)
+    fitted = {r["hour"]: r["event_probability"] for r in model.scored().collect()}
+    assert len(fitted) == 400 and model.trees.rounds == min(model.stop, 50)
+
+    again = EventModel(run, design)
+    again.load(run.path("event_model"))
+    assert {r["hour"]: r["event_probability"] for r in again.scored().collect()} == fitted
+    direct = load_model(run.path("event_model")).transform(with_vectors(design))
+    for r in direct.select("hour", vector_to_array("probability").getItem(1).alias("p")).collect():
+        assert r["p"] == pytest.approx(fitted[r["hour"]])
+
+
+def test_a_single_class_needs_no_trees(spark):
+    assert split_counts([], spark).count() == 0
