@@ -6,6 +6,7 @@ and the next: P(grade <= k) = sigmoid(threshold[k] - score).
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -14,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from signalgrid.llm.storage import stored
 from signalgrid.llm.text_hashes import mix, shingle_hashes, slices, word_hashes
 from signalgrid.sources.tables import read_table
 
@@ -56,18 +58,23 @@ def _word_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _telling_words(owner: np.ndarray, words: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Words whose presence says more about ``high`` than chance would for any word, and whether they raise it."""
-    vocabulary, code = np.unique(words, return_inverse=True)
-    inside = np.stack([np.bincount(code, ~high[owner], len(vocabulary)), np.bincount(code, high[owner], len(vocabulary))])
-    rows = np.array([(~high).sum(), high.sum()])[:, None]
-    gain = np.zeros(len(vocabulary))
-    for count in (inside, rows - inside):
-        expected = rows * count.sum(axis=0) / rows.sum()
-        gain += 2 * np.where(count > 0, count * np.log(np.maximum(count, 1) / np.maximum(expected, 1e-9)), 0).sum(axis=0)
-    order = np.argsort(-gain, kind="stable")[:MAX_WORDS]
-    keep = np.sort(order[gain[order] > 2 * np.log(max(len(vocabulary), 2)) + 8])
-    return vocabulary[keep], (inside[1] * rows[0] > inside[0] * rows[1])[keep]
+def _telling_words(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Words whose presence says more about a grade above 0 than chance would for any word, and whether they raise it.
+
+    Words are counted in Spark; at most MAX_WORDS reach the driver.
+    """
+    high = (F.col("grade") > 0).cast("int")
+    texts, bad = sets.agg(F.count("*"), F.sum(high)).first()
+    counts = stored(sets.select(high.alias("high"), F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n"), F.sum("high").alias("b")), "word-counts")
+    n, b = F.col("n"), F.col("b")
+    gain = F.lit(0.0)
+    for cell, rows, having in ((b, bad, n), (bad - b, bad, texts - n), (n - b, texts - bad, n), (texts - bad - n + b, texts - bad, texts - n)):
+        gain = gain + F.when(cell > 0, 2 * cell * F.log(cell * texts / (having * rows))).otherwise(0.0)
+    best = counts.withColumn("gain", gain).where(F.col("gain") > 2 * math.log(max(counts.count(), 2)) + 8).orderBy(F.desc("gain"), "word").limit(MAX_WORDS)
+    found = best.select("word", (b * (texts - bad) > (n - b) * bad).alias("raising")).collect()
+    words = np.array([r["word"] for r in found], dtype=np.int64).view(np.uint64)
+    order = np.argsort(words)
+    return words[order], np.array([r["raising"] for r in found], dtype=bool)[order]
 
 
 def _features(owner: np.ndarray, words: np.ndarray, n: int, known: np.ndarray, raising: np.ndarray) -> np.ndarray:
@@ -126,21 +133,19 @@ def fit_toxicity(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "t
         .limit(rows)
         .select("grade", "text")
     )
-    sets = sample.mapInArrow(_word_sets, "grade long, sketch long, words array<long>").toArrow().sort_by([("sketch", "ascending"), ("grade", "ascending")])
+    every = stored(sample.mapInArrow(_word_sets, "grade long, sketch long, words array<long>"), "word-sets")
+    sets = stored(every.groupBy("sketch").agg(F.min(F.struct("grade", "words")).alias("x")).select("x.*"), "distinct-word-sets")
     nothing = np.zeros(0, np.uint64)
-    if not len(sets):
-        return Model(nothing, np.zeros(1), np.zeros(0, bool), np.zeros(0), np.zeros(1, np.int64))
-    sets = sets.combine_chunks()
-    first = np.flatnonzero(np.diff(sets["sketch"].to_numpy(), prepend=sets["sketch"][0].as_py() - 1))
-    sets = sets.take(pa.array(first))
-    grades, y = np.unique(sets["grade"].to_numpy(), return_inverse=True)
-    if len(grades) == 1:
-        return Model(nothing, np.zeros(1), np.zeros(0, bool), np.zeros(0), grades)
-    lists = sets["words"].combine_chunks()
-    words = lists.flatten().to_numpy().view(np.uint64)
-    owner = np.repeat(np.arange(len(sets)), np.asarray(pa.compute.list_value_length(lists)))
-    known, raising = _telling_words(owner, words, y > 0)
-    weights, thresholds = _fit_weights(_features(owner, words, len(sets), known, raising), y, len(grades))
+    grades = np.array(sorted(r["grade"] for r in sets.select("grade").distinct().collect()), dtype=np.int64)
+    if len(grades) < 2:
+        return Model(nothing, np.zeros(1), np.zeros(0, bool), np.zeros(0), grades if len(grades) else np.zeros(1, np.int64))
+    known, raising = _telling_words(sets)
+    seen = F.array_intersect("words", F.lit(known.view(np.int64).tolist()).cast("array<long>"))
+    texts = sets.select("grade", seen.alias("words")).toArrow().combine_chunks()
+    lists = texts["words"].combine_chunks()
+    owner = np.repeat(np.arange(len(texts)), np.asarray(pa.compute.list_value_length(lists)))
+    x = _features(owner, lists.flatten().to_numpy().view(np.uint64), len(texts), known, raising)
+    weights, thresholds = _fit_weights(x, np.searchsorted(grades, texts["grade"].to_numpy()), len(grades))
     return Model(known, weights, raising, thresholds, grades)
 
 
