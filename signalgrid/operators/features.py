@@ -20,12 +20,15 @@ def dense_vectors(sparse: DataFrame, index: str, value: str, width: int, time: s
     """Per ``time``: an array of ``width`` doubles with ``value`` at 0-based ``index``, else 0.
 
     ``sparse`` has at most one row per time and index; the group per time is bounded by the
-    width of the vector.
+    width of the vector. Each value is written after the zeros since the one before it, so the
+    work grows with the width and not with its square.
     """
-    m = F.map_from_entries(F.collect_list(F.struct(F.col(index).cast("int"), F.col(value).cast("double"))))
-    per = sparse.groupBy(time).agg(m.alias("_m"))
-    dense = F.transform(F.sequence(F.lit(0), F.lit(width - 1)), lambda i: F.coalesce(F.col("_m")[i], F.lit(0.0)))
-    return per.select(time, dense.alias("vec"))
+    entry = F.struct(F.col(index).cast("int").alias("i"), F.coalesce(F.col(value).cast("double"), F.lit(0.0)).alias("v"))
+    per = sparse.groupBy(time).agg(F.array_sort(F.collect_list(entry)).alias("_e"))
+    zeros = lambda n: F.array_repeat(F.lit(0.0), n)
+    before = lambda j: F.coalesce(F.get("_e", j - 1)["i"], F.lit(-1))
+    filled = F.flatten(F.transform("_e", lambda x, j: F.concat(zeros(x["i"] - before(j) - 1), F.array(x["v"]))))
+    return per.select(time, F.concat(filled, zeros(F.lit(width - 1) - F.element_at("_e", -1)["i"])).alias("vec"))
 
 
 def shared_lags(vectors: DataFrame, width: int, start: str, end: str, lags: int = LAGS) -> DataFrame:
@@ -53,13 +56,13 @@ def event_matrix(
 ) -> DataFrame:
     """Per key and hour of ``prices``: label and lags of every keyword's hourly article count.
 
-    Position ``(i - 1) * K + (k - 1)`` holds keyword ``k``'s count at ``hour - i``. Counts are
-    shared by all keys, so their lags are built once per hour and joined to the keys by hour.
+    Position ``(i - 1) * K + (k - 1)`` holds the count at ``hour - i`` of the ``k``-th of the K
+    keywords by ``position``, which may have gaps. Counts are shared by all keys, so their lags
+    are built once per hour and joined to the keys by hour.
     """
     width = keywords.count()
-    sparse = counts.join(F.broadcast(keywords.select("keyword", "position")), "keyword").select(
-        "hour", (F.col("position") - 1).alias("k"), "articles"
-    )
+    numbered = keywords.select("keyword", (F.row_number().over(Window.orderBy("position")) - 1).alias("k"))
+    sparse = counts.join(numbered, "keyword").select("hour", "k", "articles")
     lagged = shared_lags(dense_vectors(sparse, "k", "articles", width), width, start, end, lags)
     zeros = F.array_repeat(F.lit(0.0), width * lags)
     keys = [c for c in prices.columns if c not in ("hour", "label")]
@@ -68,11 +71,6 @@ def event_matrix(
     )
 
 
-def event_feature_names(keywords: list[str], lags: int = LAGS) -> list[str]:
-    """Names of the event matrix positions: keyword, '_' and lag."""
-    return [f"{k}_{i}" for i in range(1, lags + 1) for k in keywords]
-
-
 def series_index(scores: DataFrame, keys: list[str]) -> DataFrame:
     """Distinct series of ``scores`` numbered from 0 in code-point order of ``keys``.
 
@@ -84,50 +82,51 @@ def series_index(scores: DataFrame, keys: list[str]) -> DataFrame:
 
 def movement_matrix(
     prices: DataFrame,
-    scores: DataFrame,
-    volume: DataFrame,
     start: str,
     end: str,
+    scores: DataFrame | None = None,
+    volume: DataFrame | None = None,
     extra: DataFrame | None = None,
     lags: int = LAGS,
 ) -> DataFrame:
-    """Per ticker and hour: label and lags of return, interest scores, volumes and extras.
+    """Per ticker and hour: label and lags of the return and of every signal given.
 
-    The signals of one hour are ``ret_norm``, the score of each interest series (shared by all
-    tickers, in code-point order of keyword and geo), ``buy_volume`` and ``sell_volume`` of the
-    ticker's symbol, then the value of each ``extra`` signal (columns other than ticker and hour).
-    Missing values are 0. Lags come from a window per ticker over one array column, so each
-    task holds one ticker's hours.
+    The signals of one hour are ``ret_norm``, the score of each interest series of ``scores``
+    (shared by all tickers, in code-point order of keyword and geo), ``buy_volume`` and
+    ``sell_volume`` of the ticker's symbol, then the value of each ``extra`` signal (columns
+    other than ticker and hour). Missing values are 0. Interest is lagged once per hour; only a
+    ticker's own few signals go through a window per ticker.
     """
-    index = series_index(scores, ["keyword", "geo"])
-    groups = index.count()
-    sparse = scores.join(F.broadcast(index), ["keyword", "geo"]).select("hour", "s", "score")
-    lo, hi = hour_literal(start), hour_literal(end)
-    interest = dense_vectors(sparse.filter(F.col("hour").between(lo, hi)), "s", "score", groups)
     rows = prices.select("ticker", "hour", "label", "ret_norm")
-    rows = rows.join(interest, "hour", "left")
-    vol = volume.select(F.col("symbol").alias("ticker"), "hour", "buy_volume", "sell_volume")
-    rows = rows.join(vol, ["ticker", "hour"], "left")
-    extra_cols: list[str] = []
+    own = ["ret_norm"]
+    if volume is not None:
+        rows = rows.join(volume.select(F.col("symbol").alias("ticker"), "hour", "buy_volume", "sell_volume"), ["ticker", "hour"], "left")
+        own += ["buy_volume", "sell_volume"]
     if extra is not None:
-        extra_cols = [c for c in extra.columns if c not in ("ticker", "hour")]
         rows = rows.join(extra, ["ticker", "hour"], "left")
-    width = 1 + groups + 2 + len(extra_cols)
-    z = F.lit(0.0)
-    signal = F.concat(
-        F.array(F.coalesce(F.col("ret_norm"), z)),
-        F.coalesce(F.col("vec"), F.array_repeat(z, groups)),
-        F.array(
-            F.coalesce(F.col("buy_volume").cast("double"), z),
-            F.coalesce(F.col("sell_volume").cast("double"), z),
-            *[F.coalesce(F.col(c).cast("double"), z) for c in extra_cols],
+        own += [c for c in extra.columns if c not in ("ticker", "hour")]
+    signal = F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in own])
+    vectors = rows.select("ticker", "hour", "label", signal.alias("_sig"))
+    lagged = vectors.select("ticker", "hour", "label", lag_arrays(["ticker"], "_sig", len(own), lags).alias("features"))
+    index = series_index(scores, ["keyword", "geo"]) if scores is not None else None
+    series = index.count() if index is not None else 0
+    if not series:
+        return lagged
+    sparse = scores.join(index, ["keyword", "geo"]).select("hour", "s", "score")
+    interest = shared_lags(dense_vectors(sparse, "s", "score", series), series, start, end, lags)
+    shared = F.coalesce("_shared", F.array_repeat(F.lit(0.0), series * lags))
+    part = lambda array, i, width, first, n: F.slice(array, i * width + first, n)
+    both = F.transform(
+        F.sequence(F.lit(0), F.lit(lags - 1)),
+        lambda i: F.concat(
+            part(F.col("features"), i, len(own), 1, 1), part(shared, i, series, 1, series), part(F.col("features"), i, len(own), 2, len(own) - 1)
         ),
     )
-    with_signal = rows.select("ticker", "hour", "label", signal.alias("_sig"))
-    return with_signal.select("ticker", "hour", "label", lag_arrays(["ticker"], "_sig", width, lags).alias("features"))
+    joined = lagged.join(interest.withColumnRenamed("features", "_shared"), "hour", "left")
+    return joined.select("ticker", "hour", "label", F.flatten(both).alias("features"))
 
 
-def movement_feature_names(series: list[tuple[str, str]], extra: list[str] = (), lags: int = LAGS) -> list[str]:
+def movement_feature_names(series: list[tuple[str, str]], extra: list[str] = (), lags: int = LAGS, volume: bool = True) -> list[str]:
     """Names of the movement matrix positions: signal name, '_' and lag."""
-    signals = ["ret_norm", *[f"{k}|{g}_score" for k, g in series], "buy_volume", "sell_volume", *extra]
+    signals = ["ret_norm", *[f"{k}|{g}_score" for k, g in series], *(["buy_volume", "sell_volume"] if volume else []), *extra]
     return [f"{s}_{i}" for i in range(1, lags + 1) for s in signals]

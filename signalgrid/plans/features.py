@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from signalgrid.operators.features import event_matrix, movement_matrix
+from signalgrid.operators.news import keyword_totals, select_keywords
 from signalgrid.operators.prices import GRID_END, GRID_START
 from signalgrid.operators.timeseries import chronological_split
 from signalgrid.plans import interest, news, orders
@@ -12,21 +13,25 @@ from signalgrid.plans.common import Run
 from signalgrid.plans.prices import price_labels
 
 
-def event_design(run: Run, start: str = GRID_START, end: str = GRID_END) -> DataFrame:
-    """Label and 24 lags of every keyword's hourly article count, per ticker and hour."""
-    prices = price_labels(run, start, end).select("ticker", "hour", "label")
-    return event_matrix(prices, news.news_counts(run), news.keywords(run), start, end)
+def model_keywords(run: Run, counts: DataFrame, start: str, end: str, min_articles: int = 0) -> DataFrame:
+    """The keywords the event model counts: those with at least ``min_articles`` articles over the grid."""
+    every = news.keywords(run)
+    return select_keywords(keyword_totals(counts, every, start, end), min_articles) if min_articles else every
 
 
-def split_event_design(run: Run, start: str = GRID_START, end: str = GRID_END) -> DataFrame:
-    """The event matrix with its chronological split, which is decided before the wide features join."""
+def event_design(run: Run, start: str = GRID_START, end: str = GRID_END, min_articles: int = 0) -> DataFrame:
+    """Split, label and 24 lags of every keyword's hourly article count, per ticker and hour.
+
+    The chronological split is decided before the wide features join.
+    """
     prices = chronological_split(price_labels(run, start, end).select("ticker", "hour", "label"), ["ticker"])
-    return event_matrix(prices, news.news_counts(run), news.keywords(run), start, end)
+    counts = news.news_counts(run)
+    return event_matrix(prices, counts, model_keywords(run, counts, start, end, min_articles), start, end)
 
 
 def event_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Design matrix for the event model over the default grid."""
-    return event_design(Run(spark, data_dir, "event_features"))
+    return event_design(Run(spark, data_dir, "event_features")).drop("split")
 
 
 def movement_design(
@@ -34,7 +39,7 @@ def movement_design(
 ) -> DataFrame:
     """Label and 24 lags of return, interest scores and volumes (and ``extra``), per ticker and hour."""
     prices = price_labels(run, start, end)
-    return movement_matrix(prices, interest.scores(run), orders.trade_volume(run), start, end, extra)
+    return movement_matrix(prices, start, end, interest.scores(run), orders.trade_volume(run), extra)
 
 
 def movement_features(spark: SparkSession, data_dir: str) -> DataFrame:

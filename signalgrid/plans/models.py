@@ -33,7 +33,7 @@ from signalgrid.operators.prices import GRID_END, GRID_START
 from signalgrid.operators.timeseries import chronological_split
 from signalgrid.plans import interest
 from signalgrid.plans.common import Run
-from signalgrid.plans.features import movement_design, split_event_design
+from signalgrid.plans.features import movement_design, event_design
 
 SPLIT = ["split"]
 MOVEMENT_START = "2025-04-01 00:00:00"
@@ -46,7 +46,7 @@ class EventModel:
 
     def __init__(self, run: Run, design: DataFrame | None = None, params: dict = EVENT_PARAMS):
         """``design`` has ticker, hour, split, label and features; by default the run's event matrix."""
-        design = design or split_event_design(run, GRID_START, GRID_END)
+        design = design or event_design(run, GRID_START, GRID_END)
         rows = design.select("ticker", "hour", "split", event_target("label").alias("target"), "features")
         self.run = run
         self.rows = run.save(rows, "event_rows")
