@@ -9,7 +9,6 @@ from signalgrid.functions.time import hour_literal
 from signalgrid.operators.interest import (
     align_series as align,
     interest_scores,
-    series_name,
     split_series_name,
     upsample_daily,
 )
@@ -54,11 +53,8 @@ def interest_table_round_trip(spark: SparkSession, data_dir: str, out_dir: str |
     run = Run(spark, data_dir, "interest_table_round_trip", out_dir)
     long = run.save(scores(run), "interest_scores")
     named = long.select("hour", F.concat("keyword", F.lit("|"), "geo", F.lit("_score")).alias("series"), "score")
-    names = sorted(
-        series_name(r["keyword"], r["geo"]) for r in long.select("keyword", "geo").distinct().collect()
-    )
     path = run.path("interest_scores_wide")
-    write_wide_hourly_csv(named, path, "series", "score", names)
+    write_wide_hourly_csv(named, path, "series", "score")
     back = read_wide_hourly_csv(spark, path, "series", "score")
     keyword, geo = split_series_name(F.col("series"))
     return back.select(keyword.alias("keyword"), geo.alias("geo"), "hour", F.col("score").cast("bigint").alias("score"))

@@ -65,7 +65,7 @@ class EventModel:
         cap = min(first_cap, max_rounds)
         while True:
             model = fit_binary(train, "target", self.params, cap)
-            trees = save_model(spark, model, self.run.path("event_model"))
+            trees = save_model(spark, model, self.run.path(f"event_fit_{cap}"))
             curve = self._round_aucs(trees).collect()
             test = {r["round"]: r["auc"] for r in curve if r["split"] == "test"}
             stop = stop_round([test.get(r) for r in range(1, trees.rounds + 1)], patience)
@@ -76,7 +76,7 @@ class EventModel:
         scoring = min(SCORING_ROUNDS, self.stop)
         if scoring < trees.rounds:
             model = fit_binary(train, "target", self.params, scoring)
-            trees = save_model(spark, model, self.run.path("event_model"))
+        trees = save_model(spark, model, self.run.path("event_model"))
         vec.unpersist()
         self.model, self.trees = model, trees
         test_auc = [test.get(r) for r in range(1, self.stop + 1)]

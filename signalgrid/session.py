@@ -8,10 +8,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 UTC = "UTC"
+# Keeps streaming state on disk instead of in executor memory.
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def build_session(master: str = "local[*]", app_name: str = "signalgrid", **conf: str) -> SparkSession:
-    """A session with the settings every job here assumes: UTC, AQE on, UI off."""
+    """A session with the settings every job here assumes: UTC, AQE on, stream state on disk, UI off."""
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
@@ -19,6 +21,7 @@ def build_session(master: str = "local[*]", app_name: str = "signalgrid", **conf
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
         .config("spark.ui.enabled", "false")
     )
     for key, value in conf.items():

@@ -6,25 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-# Widest hourly table that is read back.
-MAX_SERIES = 100_000
-
-
 def save_stage(df: DataFrame, path: str) -> DataFrame:
     """Writes ``df`` as a Parquet stage table and returns the table read back.
 
     Reading back cuts the lineage: later stages start from the stored rows, and a lost
-    executor costs a re-read of the stage, not a recomputation of everything before it.
+    executor costs a re-read of the stage, not a recomputation of everything before it. A path
+    that exists already is an error: nothing is replaced.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
-def load_stage(spark: SparkSession, path: str) -> DataFrame:
-    """Reads a stage table written by ``save_stage``."""
-    return spark.read.parquet(path)
-
-
 def _csv_field(c: F.Column) -> F.Column:
     """A CSV field: quoted when it holds a comma, quote or line break; inner quotes doubled."""
     text = c.cast("string")
@@ -34,61 +26,52 @@ def _csv_field(c: F.Column) -> F.Column:
     ).otherwise(text)
 
 
-def write_wide_hourly_csv(long: DataFrame, path: str, series: str, value: str, names: list[str], time: str = "hour") -> None:
+def write_wide_hourly_csv(long: DataFrame, path: str, series: str, value: str, time: str = "hour") -> None:
     """Writes long ``(time, series, value)`` rows as one wide CSV file with a header.
 
-    The first column is ``time``, then one column per name in ``names``, empty where the series
-    has no row. Lines are built as text, so series names that differ only in case stay apart.
-    The file is a single part, written by one task: its width grows with the number of series.
+    The first column is ``time``, then one column per series by name, empty where the series
+    has no row. Lines are built as text from one array per row, so names that differ only in
+    case stay apart and any number of series is one expression. One file with ordered lines is
+    what readers of this format expect, so one task writes it.
     """
-    index = long.sparkSession.createDataFrame(list(enumerate(names)), f"_i int, `{series}` string")
-    cells = (
-        long.join(index, series).select(time, "_i", F.col(value).cast("string").alias("_v"))
-        .groupBy(time)
-        .agg(F.map_from_entries(F.collect_list(F.struct("_i", "_v"))).alias("_m"))
-    )
-    line = F.concat_ws(
-        ",",
-        F.date_format(time, "yyyy-MM-dd HH:mm:ss"),
-        F.transform(F.sequence(F.lit(0), F.lit(len(names) - 1)), lambda i: _csv_field(F.col("_m")[i])),
-    )
-    body = cells.select(F.lit(1).alias("_part"), F.col(time).alias("_t"), line.alias("value"))
-    header_line = ",".join(['"' + n.replace('"', '""') + '"' for n in [time, *names]])
-    header = long.sparkSession.createDataFrame([(0, None, header_line)], "_part int, _t timestamp, value string")
-    (
-        header.unionByName(body)
-        .orderBy("_part", "_t")
-        .coalesce(1)
-        .select("value")
-        .write.mode("overwrite")
-        .text(path)
-    )
+    names = long.select(series).distinct().agg(F.array_sort(F.collect_list(series)).alias("_names"))
+    names = names.select("_names", F.size("_names").alias("_n")).persist()
+    place = names.select(F.posexplode("_names").alias("_i", series))
+    cell = F.struct("_i", _csv_field(F.col(value)).alias("_v"))
+    rows = long.join(place, series).groupBy(time).agg(F.array_sort(F.collect_list(cell)).alias("_c"))
+    # Before each cell come as many commas as columns lie between it and the one before.
+    commas = lambda j: F.col("_c")[j]["_i"] - F.coalesce(F.get("_c", j - 1)["_i"], F.lit(-1))
+    cells = F.array_join(F.transform("_c", lambda x, j: F.concat(F.repeat(F.lit(","), commas(j)), x["_v"])), "")
+    tail = F.repeat(F.lit(","), F.lit(names.first()["_n"] - 1) - F.element_at("_c", -1)["_i"])
+    line = F.concat(F.date_format(time, "yyyy-MM-dd HH:mm:ss"), cells, tail)
+    quoted = F.transform("_names", lambda x: F.concat(F.lit('"'), F.replace(x, F.lit('"'), F.lit('""')), F.lit('"')))
+    header = names.select(F.lit(None).cast("timestamp").alias("_t"), F.concat_ws(",", F.lit(f'"{time}"'), quoted).alias("value"))
+    lines = header.unionByName(rows.select(F.col(time).alias("_t"), line.alias("value")))
+    lines.orderBy(F.col("_t").asc_nulls_first()).coalesce(1).select("value").write.text(path)
+    names.unpersist()
 
 
 def read_wide_hourly_csv(spark: SparkSession, path: str, series: str, value: str, time: str = "hour") -> DataFrame:
     """Reads a wide hourly CSV back into long ``(time, series, value)`` rows with a cell.
 
-    Columns are read by position; the header row supplies the series names, so names are
-    kept exactly, spaces and capitals included.
+    The header's names are matched to the cells by position, so they are kept exactly. Names
+    hold no line breaks and cells are numbers; any number of series can be read.
     """
-    raw = spark.read.option("header", False).option("escape", '"').option("maxColumns", MAX_SERIES).csv(path)
-    cols = raw.columns
-    header = raw.filter(F.col(cols[0]) == time).first()
-    names = [header[c] for c in cols[1:]]
-    stacked = raw.filter(F.col(cols[0]) != time).select(
-        F.to_timestamp(F.col(cols[0])).alias(time),
-        F.explode(
-            F.array(*[F.struct(F.lit(n).alias(series), F.col(c).alias(value)) for n, c in zip(names, cols[1:])])
-        ).alias("_c"),
-    )
-    return stacked.select(time, F.col(f"_c.{series}").alias(series), F.col(f"_c.{value}").alias(value)).filter(
-        F.col(value).isNotNull() & (F.col(value) != "")
+    lines = spark.read.text(path)
+    is_header = F.startswith("value", F.lit(f'"{time}"'))
+    # A field of the header is in quotes, with inner quotes doubled.
+    fields = F.regexp_extract_all("value", F.lit('"((?:[^"]|"")*+)"'), F.lit(1))
+    names = lines.where(is_header).select(F.posexplode(fields).alias("_i", "_name"))
+    cells = lines.where(~is_header).select(F.split("value", ",").alias("_f")).select(
+        F.to_timestamp(F.col("_f")[0]).alias(time), F.posexplode("_f").alias("_i", value)
     )
+    found = cells.where((F.col("_i") > 0) & (F.col(value) != "")).join(names, "_i")
+    return found.select(time, F.replace("_name", F.lit('""'), F.lit('"')).alias(series), value)
 
 
 def write_by_key(df: DataFrame, path: str, keys: list[str], fmt: str = "csv") -> None:
     """One folder per key value, each holding one file: per-keyword or per-category exports."""
-    writer = df.repartition(*keys).write.mode("overwrite").partitionBy(*keys)
+    writer = df.repartition(*keys).write.partitionBy(*keys)
     if fmt == "csv":
         writer.option("header", True).csv(path)
     else:

@@ -7,15 +7,11 @@ keeps its result up to date in an exactly-once Parquet sink.
 Whether a row is on time is decided by the row itself (crawl time against its batch start),
 not by when it arrives, so no watermark drops rows: files may land in any order. Repeats
 across fetches are removed by streaming de-duplication whose state is the set of distinct
-keys seen; on a cluster, run it with the RocksDB state store provider so that state lives on
-disk rather than in executor memory.
+keys seen, which the session's RocksDB state store keeps on disk.
 """
 
 from __future__ import annotations
 
-import os
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,17 +77,17 @@ def category_search(spark: SparkSession, source: str, taxonomy: DataFrame, sink:
     """Processes available article files into on-time searched articles, written by category.
 
     One streaming aggregate per (category, article) keeps the counted row with the earliest
-    batch start, then smallest fetch category; each micro-batch writes the keys it changed,
-    partitioned by category, and the latest write per key is the current row.
+    batch start, then smallest fetch category. Each article and category is written once; only
+    an earlier fetch that lands late writes it again, and the latest write is the current row.
     """
     rows = news.searchable(on_time_articles(read_article_stream(spark, source)))
     found = news.search_categories(rows.select("uuid", "title", "crawled_ts", "batch_start", "fetch_category"), taxonomy)
-    order = F.struct("batch_start", "fetch_category")
-    kept = found.groupBy("category", "uuid").agg(
-        F.min_by(F.struct("title", F.col("crawled_ts").alias("crawled")), order).alias("_r")
-    ).select("category", "uuid", "_r.title", "_r.crawled")
-    query = kept.writeStream.outputMode("update").foreachBatch(batch_writer(sink, ["category"]))
-    run_available(query, checkpoint)
+    # In a stream the current time is that of the micro-batch, also when it is replayed.
+    found = found.withColumn("landed", F.current_timestamp())
+    row = F.struct("title", F.col("crawled_ts").alias("crawled"), "landed")
+    kept = found.groupBy("category", "uuid").agg(F.min_by(row, F.struct("batch_start", "fetch_category", "landed")).alias("_r"))
+    new = kept.where(F.col("_r.landed") == F.current_timestamp()).select("category", "uuid", "_r.title", "_r.crawled")
+    run_available(new.writeStream.outputMode("update").foreachBatch(batch_writer(sink, ["category"])), checkpoint)
 
 
 def category_search_result(spark: SparkSession, sink: str) -> DataFrame:
@@ -99,68 +95,20 @@ def category_search_result(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def merge_batches(spark: SparkSession, source: str, store: str, checkpoint: str) -> None:
-    """Applies available fetch batches, in order, as upserts into an article store.
+    """Applies available fetch batches as upserts into an article store.
 
-    Micro-batch ``n`` reads the store version left by the batch before it and writes version
-    ``n``; a replayed batch rewrites its own version from the same input, so a restart from
-    ``checkpoint`` resumes after the last applied batch.
+    The store is a log: a micro-batch appends its distinct fetches of each article, and readers
+    merge them. Applying a batch so costs as much as the batch is large, whatever the store
+    holds, and a restart from ``checkpoint`` resumes after the last applied batch.
     """
-    rows = flatten_articles(read_article_stream(spark, source))
-
-    def upsert(df: DataFrame, batch_id: int) -> None:
-        incoming = news.article_store(df)
-        extra = df.groupBy("uuid").agg(
-            F.array_distinct(F.collect_list("batch_start")).alias("batches"),
-            F.min_by(
-                "fetch_category", F.struct((-F.unix_micros("batch_start")).alias("b"), F.col("fetch_category").alias("c"))
-            ).alias("kept_category"),
-        )
-        incoming = incoming.join(extra, "uuid")
-        previous = _latest_version(spark, store, before=batch_id)
-        merged = incoming if previous is None else _merge(previous, incoming)
-        merged.write.mode("overwrite").parquet(os.path.join(store, f"version={batch_id}"))
-
-    run_available(rows.writeStream.foreachBatch(upsert), checkpoint)
-
-
-def _latest_version(spark: SparkSession, store: str, before: int | None = None) -> DataFrame | None:
-    """The newest committed store version, older than ``before`` when given."""
-    try:
-        versions = spark.read.parquet(store)
-    except AnalysisException:
-        return None
-    if before is not None:
-        versions = versions.filter(F.col("version") < before)
-    top = versions.agg(F.max("version")).first()[0]
-    if top is None:
-        return None
-    return versions.filter(F.col("version") == top).drop("version")
-
-
-def _merge(old: DataFrame, new: DataFrame) -> DataFrame:
-    both = old.alias("o").join(new.alias("n"), "uuid", "full")
-    newer = F.col("n.last_batch").isNotNull() & (
-        F.col("o.last_batch").isNull()
-        | (F.col("n.last_batch") > F.col("o.last_batch"))
-        | ((F.col("n.last_batch") == F.col("o.last_batch")) & (F.col("n.kept_category") < F.col("o.kept_category")))
-    )
-    batches = F.array_distinct(F.concat(F.coalesce("o.batches", F.array()), F.coalesce("n.batches", F.array())))
-    return both.select(
-        "uuid",
-        F.when(newer, F.col("n.title")).otherwise(F.col("o.title")).alias("title"),
-        F.when(newer, F.col("n.crawled_ts")).otherwise(F.col("o.crawled_ts")).alias("crawled_ts"),
-        F.least("o.first_batch", "n.first_batch").alias("first_batch"),
-        F.greatest("o.last_batch", "n.last_batch").alias("last_batch"),
-        F.size(batches).cast("bigint").alias("fetches"),
-        F.array_sort(
-            F.array_distinct(F.concat(F.coalesce("o.categories", F.array()), F.coalesce("n.categories", F.array())))
-        ).alias("categories"),
-        batches.alias("batches"),
-        F.when(newer, F.col("n.kept_category")).otherwise(F.col("o.kept_category")).alias("kept_category"),
-    )
+    fetches = flatten_articles(read_article_stream(spark, source)).select("uuid", "title", "crawled_ts", "batch_start", "fetch_category")
+
+    def append(df: DataFrame, batch_id: int) -> None:
+        batch_writer(store)(df.distinct(), batch_id)
+
+    run_available(fetches.writeStream.foreachBatch(append), checkpoint)
 
 
 def store_result(spark: SparkSession, store: str) -> DataFrame:
-    """The latest version of the article store."""
-    latest = _latest_version(spark, store)
-    return latest.drop("batches", "kept_category")
+    """The article store as the batches applied so far leave it, later fetches replacing earlier ones."""
+    return news.article_store(read_batches(spark, store))

@@ -1,36 +1,37 @@
 """Exactly-once sinks for micro-batches on plain Parquet, and reading their final state.
 
-Each micro-batch is written under its own ``batch_id`` partition with overwrite, so a batch
-replayed after a failure replaces its earlier partial output instead of adding to it; the
-stream's checkpoint decides which batches are replayed.
+Each attempt at a micro-batch is written to a folder of its own, and readers take the last
+attempt of each micro-batch. A batch replayed after a failure so replaces its earlier partial
+output without anything being deleted; the stream's checkpoint decides which are replayed.
 """
 
 from __future__ import annotations
 
 import os
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH = "batch_id"
+ATTEMPT = "attempt"
 
 
 def batch_writer(path: str, partition_by: list[str] | None = None):
-    """A ``foreachBatch`` function writing each micro-batch to ``path/batch_id=<id>``."""
+    """A ``foreachBatch`` function writing each micro-batch to ``path/batch_id=<id>/attempt=<time>``."""
 
     def write(df: DataFrame, batch_id: int) -> None:
-        target = os.path.join(path, f"{BATCH}={batch_id}")
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(target)
+        target = os.path.join(path, f"{BATCH}={batch_id}", f"{ATTEMPT}={time.time_ns()}")
+        df.write.partitionBy(*partition_by or []).parquet(target)
 
     return write
 
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """All rows written by ``batch_writer``, with their ``batch_id``."""
-    return spark.read.parquet(path)
+    """All rows of the last attempt at each micro-batch, with their ``batch_id``."""
+    rows = spark.read.parquet(path)
+    last = rows.groupBy(BATCH).agg(F.max(ATTEMPT).alias(ATTEMPT))
+    return rows.join(last, [BATCH, ATTEMPT]).drop(ATTEMPT)
 
 
 def latest_per_key(updates: DataFrame, keys: list[str]) -> DataFrame:
@@ -45,5 +46,3 @@ def run_available(query_builder, checkpoint: str):
     q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
     return q
-
-

@@ -78,7 +78,7 @@ def test_saved_event_model_gives_the_returned_probabilities(spark, scratch_dir):
     fitted = {r["hour"]: r["event_probability"] for r in model.scored().collect()}
     assert len(fitted) == 400 and model.trees.rounds == min(model.stop, 50)
 
-    again = EventModel(run, design)
+    again = EventModel(Run(spark, "", "reloaded_event_model"), design)
     again.load(run.path("event_model"))
     assert {r["hour"]: r["event_probability"] for r in again.scored().collect()} == fitted
     direct = load_model(run.path("event_model")).transform(with_vectors(design))
