@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from signalgrid.operators.features import event_matrix, movement_matrix
 from signalgrid.operators.news import keyword_totals, select_keywords
 from signalgrid.operators.prices import GRID_END, GRID_START
+from signalgrid.operators.reactions import keyword_reactions
 from signalgrid.operators.timeseries import chronological_split
 from signalgrid.plans import interest, news, orders
 from signalgrid.plans.common import Run
@@ -34,6 +35,12 @@ def event_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_design(Run(spark, data_dir, "event_features")).drop("split")
 
 
+def keyword_price_reaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more often each instrument moves in the hour after a keyword is in the news."""
+    run = Run(spark, data_dir, "keyword_price_reaction")
+    return keyword_reactions(price_labels(run), news.news_counts(run), news.keywords(run))
+
+
 def movement_design(
     run: Run, start: str = GRID_START, end: str = GRID_END, extra: DataFrame | None = None
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql import functions as F
 
@@ -71,7 +71,11 @@ def clean_articles(raw: DataFrame) -> DataFrame:
     return flatten_articles(raw.dropDuplicates(FETCH_KEY))
 
 
+def is_on_time(hours: int = 6, crawled: str = "crawled_ts") -> Column:
+    """Whether a row was crawled less than ``hours`` before its fetch batch started."""
+    return F.col(crawled) > F.col("batch_start") - F.make_dt_interval(F.lit(0), F.lit(hours))
+
+
 def on_time(articles: DataFrame, hours: int = 6, crawled: str = "crawled_ts") -> DataFrame:
-    """Rows crawled less than ``hours`` before their fetch batch started; later ones are late."""
-    limit = F.col("batch_start") - F.make_dt_interval(F.lit(0), F.lit(hours))
-    return articles.filter(F.col(crawled) > limit)
+    """Rows that are on time; the others are late."""
+    return articles.filter(is_on_time(hours, crawled))
