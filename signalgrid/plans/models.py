@@ -15,7 +15,9 @@ from signalgrid.operators.models import (
     FEATURES_VEC,
     FIRST_CAP,
     MAX_ROUNDS,
+    MOVEMENT_MAX_ROUNDS,
     MOVEMENT_PARAMS,
+    MOVEMENT_PATIENCE,
     PATIENCE,
     SCORING_ROUNDS,
     best_round,
@@ -24,6 +26,7 @@ from signalgrid.operators.models import (
     fit_binary,
     load_model,
     probability,
+    round_errors,
     save_model,
     split_counts,
     stop_round,
@@ -152,27 +155,49 @@ class MovementModel:
         self.rows = run.save(rows, "movement_rows")
         self.params = params
 
-    def train(self, rounds: int = SCORING_ROUNDS) -> None:
+    def train(self, rounds: int = SCORING_ROUNDS, name: str = "movement_model") -> None:
+        """Fits and saves one model per class, as ``name`` and the class."""
         spark = self.run.spark
         vec = with_vectors(self.rows).persist(StorageLevel.MEMORY_AND_DISK)
         train = vec.filter(F.col("split") == "train")
         present = {r["class"]: r["n"] for r in train.groupBy("class").agg(F.count(F.lit(1)).alias("n")).collect()}
-        self.models, self.paths = [], []
+        self.models, self.trees = [], []
         for k in range(CLASSES):
-            if not present.get(k):
-                self.models.append(0.0)
-                continue
-            if len(present) == 1:
-                self.models.append(1.0)
+            if not present.get(k) or len(present) == 1:
+                self.models.append(1.0 if present.get(k) else 0.0)
+                self.trees.append(float("inf") if present.get(k) else float("-inf"))
                 continue
             labelled = train.select(FEATURES_VEC, (F.col("class") == k).cast("double").alias("_y"))
             model = fit_binary(labelled, "_y", self.params, rounds)
-            path = self.run.path(f"movement_model_{k}")
-            save_model(spark, model, path)
             self.models.append(model)
-            self.paths.append(path)
+            self.trees.append(save_model(spark, model, self.run.path(f"{name}_{k}")))
         vec.unpersist()
 
+    def train_to_best(self, patience: int = MOVEMENT_PATIENCE, max_rounds: int = MOVEMENT_MAX_ROUNDS, first_cap: int = FIRST_CAP) -> DataFrame:
+        """Fits the rounds with the fewest test errors; returns the errors after each round tried.
+
+        Training stops ``patience`` rounds after the best one. Rounds are fitted in growing
+        batches, as for the event model.
+        """
+        cap = min(first_cap, max_rounds)
+        while True:
+            self.train(cap, f"movement_fit_{cap}")
+            counts = self.rows.select("split", "class", "features").mapInArrow(
+                round_errors(self.trees, cap), "split string, round int, rows long, errors long"
+            )
+            curve = counts.groupBy("round", "split").agg(F.sum("rows").alias("rows"), F.sum("errors").alias("errors")).collect()
+            test = {r["round"]: -r["errors"] for r in curve if r["split"] == "test"}
+            score = [test.get(r) for r in range(1, cap + 1)]
+            stop = stop_round(score, patience)
+            if stop is not None or cap >= max_rounds:
+                break
+            cap = min(max_rounds, cap * 2)
+        stop = stop or cap
+        best = best_round(score[:stop])
+        self.train(best)
+        rows = [(r["round"], r["split"], r["rows"], r["errors"], r["errors"] / r["rows"], r["round"] == best) for r in curve if r["round"] <= stop]
+        return self.run.spark.createDataFrame(rows, "round int, split string, rows long, errors long, error double, is_best boolean")
+
     def scored(self) -> DataFrame:
         probs = class_probabilities(with_vectors(self.rows), self.models)
         return probs.select(
@@ -188,7 +213,7 @@ class MovementModel:
     def importance(self, names: list[str]) -> DataFrame:
         """Splits per named feature over all trees of the three models."""
         spark = self.run.spark
-        counts = split_counts(self.paths, spark)
+        counts = split_counts([t.path for t in self.trees if isinstance(t, Trees)], spark)
         named = spark.createDataFrame(list(enumerate(names)), "index int, feature string")
         return counts.join(F.broadcast(named), "index").select("feature", F.col("splits").cast("bigint"))
 
@@ -222,6 +247,15 @@ def predict_movement(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return scored.drop("probs")
 
 
+def movement_validation_curve(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Train and test error rate of the movement model after each round, up to early stopping.
+
+    Saves the model of the best round.
+    """
+    run = Run(spark, data_dir, "movement_validation_curve", out_dir)
+    return run.save(MovementModel(run, movement_design(run)).train_to_best(), "movement_validation_curve")
+
+
 def feature_importance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Splits per lagged signal over all trees of the fitted movement model."""
     run = Run(spark, data_dir, "feature_importance", out_dir)

@@ -23,7 +23,7 @@ from signalgrid.operators.models import (
 
 
 from signalgrid.plans.common import Run
-from signalgrid.plans.models import EventModel
+from signalgrid.plans.models import EventModel, MovementModel, movement_reports, rank_features
 
 
 @pytest.fixture(scope="module")
@@ -88,3 +88,37 @@ def test_saved_event_model_gives_the_returned_probabilities(spark, scratch_dir):
 
 def test_a_single_class_needs_no_trees(spark):
     assert split_counts([], spark).count() == 0
+
+
+def movement_rows(spark, classes):
+    # Made-up rows for the test: the direction follows the first feature, with some exceptions.
+    label = lambda i: classes[(i * 7 % 9 // 3 + (i % 13 == 0)) % len(classes)]
+    rows = [("EURUSD", i, label(i), [float(i * 7 % 9), float(i % 4)]) for i in range(300)]
+    return spark.createDataFrame(rows, "ticker string, hour int, label int, features array<double>")
+
+
+def test_movement_training_stops_after_its_best_round(spark):
+    model = MovementModel(Run(spark, "", "planted_movement"), movement_rows(spark, [0, 1, -1]))
+    curve = model.train_to_best(patience=4, max_rounds=12, first_cap=6).collect()
+    last, best = max(r["round"] for r in curve), {r["round"] for r in curve if r["is_best"]}
+    assert len(best) == 1 and (last - min(best) == 4 or last == 12)
+    assert {(r["split"], r["rows"]) for r in curve} == {("train", 255), ("test", 45)}
+
+    scored = model.scored()
+    wrong = {r["split"]: r["n"] for r in scored.groupBy("split").agg(F.count(F.when(F.col("prediction") != F.col("class"), 1)).alias("n")).collect()}
+    assert {r["split"]: r["errors"] for r in curve if r["is_best"]} == wrong
+    assert all(abs(r["p_steady"] + r["p_up"] + r["p_down"] - 1) < 1e-9 for r in scored.collect())
+
+    movement_reports(model, scored)
+    accuracy = {r["split"]: r["correct"] for r in spark.read.parquet(model.run.path("accuracy")).collect()}
+    assert accuracy == {"train": 255 - wrong["train"], "test": 45 - wrong["test"]}
+    top = rank_features(model.importance(["level", "noise"]), 1).first()
+    assert top["feature"] == "level" and top["rank"] == 1
+
+
+def test_movement_model_of_one_class_always_predicts_it(spark):
+    model = MovementModel(Run(spark, "", "steady_movement"), movement_rows(spark, [0]))
+    curve = model.train_to_best(patience=2, max_rounds=5, first_cap=5).collect()
+    assert {r["errors"] for r in curve} == {0}
+    assert {(r["prediction"], r["p_steady"]) for r in model.scored().collect()} == {(0, 1.0)}
+    assert model.importance(["level", "noise"]).count() == 0
