@@ -15,6 +15,7 @@ from signalgrid.operators.models import (
     FEATURES_VEC,
     FIRST_CAP,
     MAX_ROUNDS,
+    MOVEMENT_FIRST_CAP,
     MOVEMENT_MAX_ROUNDS,
     MOVEMENT_PARAMS,
     MOVEMENT_PATIENCE,
@@ -173,7 +174,7 @@ class MovementModel:
             self.trees.append(save_model(spark, model, self.run.path(f"{name}_{k}")))
         vec.unpersist()
 
-    def train_to_best(self, patience: int = MOVEMENT_PATIENCE, max_rounds: int = MOVEMENT_MAX_ROUNDS, first_cap: int = FIRST_CAP) -> DataFrame:
+    def train_to_best(self, patience: int = MOVEMENT_PATIENCE, max_rounds: int = MOVEMENT_MAX_ROUNDS, first_cap: int = MOVEMENT_FIRST_CAP) -> DataFrame:
         """Fits the rounds with the fewest test errors; returns the errors after each round tried.
 
         Training stops ``patience`` rounds after the best one. Rounds are fitted in growing

@@ -39,12 +39,12 @@ def test_vendor_quotes_and_orders(spark):
 
 def test_interest_files_keep_keywords_with_spaces(spark):
     d = tempfile.mkdtemp(prefix="files-")
-    _write(f"{d}/h/rate hike.csv", "date,rate hike,isPartial\n2024-01-01 00:00:00,5,False\n2024-01-01 01:00:00,<1,False\n")
+    _write(f"{d}/h/US/rate hike.csv", "date,rate hike,isPartial\n2024-01-01 00:00:00,5,False\n2024-01-01 01:00:00,<1,False\n")
     hourly = read_interest_hourly_csv(spark, f"{d}/h").orderBy("date").collect()
-    assert [(r["keyword"], r["value"]) for r in hourly] == [("rate hike", 5), ("rate hike", 0)]
-    _write(f"{d}/d/trade war/multiTimeline.csv", "Category: All categories\n\nDay,trade war: (Worldwide)\n2024-01-01,50\n2024-01-02,<1\n")
+    assert [(r["keyword"], r["geo"], r["value"]) for r in hourly] == [("rate hike", "US", 5), ("rate hike", "US", 0)]
+    _write(f"{d}/d/US-CA/trade war/multiTimeline.csv", "Category: All categories\n\nDay,trade war: (Worldwide)\n2024-01-01,50\n2024-01-02,<1\n")
     daily = read_interest_daily_csv(spark, f"{d}/d").orderBy("day").collect()
-    assert [(r["keyword"], r["value"]) for r in daily] == [("trade war", 50), ("trade war", 0)]
+    assert [(r["keyword"], r["geo"], r["value"]) for r in daily] == [("trade war", "US-CA", 50), ("trade war", "US-CA", 0)]
 
 
 def test_keyword_file_and_news_batches(spark):
