@@ -115,15 +115,12 @@ def movement_matrix(
     sparse = scores.join(index, ["keyword", "geo"]).select("hour", "s", "score")
     interest = shared_lags(dense_vectors(sparse, "s", "score", series), series, start, end, lags)
     shared = F.coalesce("_shared", F.array_repeat(F.lit(0.0), series * lags))
-    part = lambda array, i, width, first, n: F.slice(array, i * width + first, n)
-    both = F.transform(
-        F.sequence(F.lit(0), F.lit(lags - 1)),
-        lambda i: F.concat(
-            part(F.col("features"), i, len(own), 1, 1), part(shared, i, series, 1, series), part(F.col("features"), i, len(own), 2, len(own) - 1)
-        ),
-    )
+    parts = []
+    for i in range(lags):
+        first = i * len(own) + 1
+        parts += [F.slice("features", first, 1), F.slice(shared, i * series + 1, series), F.slice("features", first + 1, len(own) - 1)]
     joined = lagged.join(interest.withColumnRenamed("features", "_shared"), "hour", "left")
-    return joined.select("ticker", "hour", "label", F.flatten(both).alias("features"))
+    return joined.select("ticker", "hour", "label", F.concat(*parts).alias("features"))
 
 
 def movement_feature_names(series: list[tuple[str, str]], extra: list[str] = (), lags: int = LAGS, volume: bool = True) -> list[str]:
