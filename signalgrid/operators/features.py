@@ -62,7 +62,8 @@ def event_matrix(
     """
     width = keywords.count()
     numbered = keywords.select("keyword", (F.row_number().over(Window.orderBy("position")) - 1).alias("k"))
-    sparse = counts.join(numbered, "keyword").select("hour", "k", "articles")
+    # The list has as many rows as each vector has values, so it fits wherever a vector does.
+    sparse = counts.join(F.broadcast(numbered), "keyword").select("hour", "k", "articles")
     lagged = shared_lags(dense_vectors(sparse, "k", "articles", width), width, start, end, lags)
     zeros = F.array_repeat(F.lit(0.0), width * lags)
     keys = [c for c in prices.columns if c not in ("hour", "label")]
@@ -94,33 +95,33 @@ def movement_matrix(
     The signals of one hour are ``ret_norm``, the score of each interest series of ``scores``
     (shared by all tickers, in code-point order of keyword and geo), ``buy_volume`` and
     ``sell_volume`` of the ticker's symbol, then the value of each ``extra`` signal (columns
-    other than ticker and hour). Missing values are 0. Interest is lagged once per hour; only a
-    ticker's own few signals go through a window per ticker.
+    other than ticker and hour). Missing values are 0. Lags come from a window per ticker over
+    one array column, so each task holds one ticker's hours.
     """
     rows = prices.select("ticker", "hour", "label", "ret_norm")
-    own = ["ret_norm"]
+    number = lambda c: F.coalesce(F.col(c).cast("double"), F.lit(0.0))
+    signals, width = [F.array(number("ret_norm"))], 1
+    index = series_index(scores, ["keyword", "geo"]) if scores is not None else None
+    series = index.count() if index is not None else 0
+    if series:
+        on_grid = scores.where(F.col("hour").between(hour_literal(start), hour_literal(end)))
+        # The index has as many rows as each vector has values, so it fits wherever a vector does.
+        sparse = on_grid.join(F.broadcast(index), ["keyword", "geo"]).select("hour", "s", "score")
+        rows = rows.join(dense_vectors(sparse, "s", "score", series), "hour", "left")
+        signals.append(F.coalesce("vec", F.array_repeat(F.lit(0.0), series)))
+        width += series
+    own = []
     if volume is not None:
         rows = rows.join(volume.select(F.col("symbol").alias("ticker"), "hour", "buy_volume", "sell_volume"), ["ticker", "hour"], "left")
         own += ["buy_volume", "sell_volume"]
     if extra is not None:
         rows = rows.join(extra, ["ticker", "hour"], "left")
         own += [c for c in extra.columns if c not in ("ticker", "hour")]
-    signal = F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in own])
-    vectors = rows.select("ticker", "hour", "label", signal.alias("_sig"))
-    lagged = vectors.select("ticker", "hour", "label", lag_arrays(["ticker"], "_sig", len(own), lags).alias("features"))
-    index = series_index(scores, ["keyword", "geo"]) if scores is not None else None
-    series = index.count() if index is not None else 0
-    if not series:
-        return lagged
-    sparse = scores.join(index, ["keyword", "geo"]).select("hour", "s", "score")
-    interest = shared_lags(dense_vectors(sparse, "s", "score", series), series, start, end, lags)
-    shared = F.coalesce("_shared", F.array_repeat(F.lit(0.0), series * lags))
-    parts = []
-    for i in range(lags):
-        first = i * len(own) + 1
-        parts += [F.slice("features", first, 1), F.slice(shared, i * series + 1, series), F.slice("features", first + 1, len(own) - 1)]
-    joined = lagged.join(interest.withColumnRenamed("features", "_shared"), "hour", "left")
-    return joined.select("ticker", "hour", "label", F.concat(*parts).alias("features"))
+    if own:
+        signals.append(F.array(*map(number, own)))
+        width += len(own)
+    vectors = rows.select("ticker", "hour", "label", F.concat(*signals).alias("_sig"))
+    return vectors.select("ticker", "hour", "label", lag_arrays(["ticker"], "_sig", width, lags).alias("features"))
 
 
 def movement_feature_names(series: list[tuple[str, str]], extra: list[str] = (), lags: int = LAGS, volume: bool = True) -> list[str]:
