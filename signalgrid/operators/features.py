@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalgrid.functions.time import hour_literal
-from signalgrid.operators.timeseries import lag_arrays
+from signalgrid.operators.timeseries import hourly_grid, lag_arrays
 
 LAGS = 24
 
@@ -51,25 +51,25 @@ def shared_lags(vectors: DataFrame, width: int, start: str, end: str, lags: int
     return gathered.select("hour", F.flatten(rows).alias("features"))
 
 
-def event_matrix(
-    prices: DataFrame, counts: DataFrame, keywords: DataFrame, start: str, end: str, lags: int = LAGS
-) -> DataFrame:
-    """Per key and hour of ``prices``: label and lags of every keyword's hourly article count.
+def keyword_lags(counts: DataFrame, keywords: DataFrame, start: str, end: str, lags: int = LAGS) -> DataFrame:
+    """Per hour from ``start`` to ``end``: lags of every keyword's hourly article count.
 
     Position ``(i - 1) * K + (k - 1)`` holds the count at ``hour - i`` of the ``k``-th of the K
-    keywords by ``position``, which may have gaps. Counts are shared by all keys, so their lags
-    are built once per hour and joined to the keys by hour.
+    keywords by ``position``, which may have gaps.
     """
     width = keywords.count()
     numbered = keywords.select("keyword", (F.row_number().over(Window.orderBy("position")) - 1).alias("k"))
     # The list has as many rows as each vector has values, so it fits wherever a vector does.
     sparse = counts.join(F.broadcast(numbered), "keyword").select("hour", "k", "articles")
     lagged = shared_lags(dense_vectors(sparse, "k", "articles", width), width, start, end, lags)
+    hours = hourly_grid(counts.sparkSession.range(1), start, end).select("hour")
     zeros = F.array_repeat(F.lit(0.0), width * lags)
-    keys = [c for c in prices.columns if c not in ("hour", "label")]
-    return prices.select(*keys, "hour", "label").join(lagged, "hour", "left").select(
-        *keys, "hour", "label", F.coalesce("features", zeros).alias("features")
-    )
+    return hours.join(lagged, "hour", "left").select("hour", F.coalesce("features", zeros).alias("features"))
+
+
+def event_matrix(labels: DataFrame, lagged: DataFrame) -> DataFrame:
+    """Each row of ``labels`` with the keyword lags of its hour, which all keys share."""
+    return labels.join(lagged, "hour").select(*labels.columns, "features")
 
 
 def series_index(scores: DataFrame, keys: list[str]) -> DataFrame:

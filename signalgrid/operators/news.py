@@ -30,6 +30,12 @@ def keyword_counts(matches: DataFrame, key: str = "keyword") -> DataFrame:
     return matches.groupBy("hour", key).agg(F.countDistinct("uuid").alias("articles"))
 
 
+def first_fetch_counts(articles: DataFrame, keywords: DataFrame) -> DataFrame:
+    """Articles per keyword and the hour in which a fetch first brought them, which is when they became known."""
+    fetched = title_keywords(articles, keywords, "batch_start")
+    return keyword_counts(fetched.groupBy("uuid", "keyword").agg(F.min("hour").alias("hour")))
+
+
 def keyword_totals(counts: DataFrame, keywords: DataFrame, start: str, end: str) -> DataFrame:
     """Articles per keyword over the grid hours; keywords never seen total 0."""
     in_grid = counts.filter(F.col("hour").between(hour_literal(start), hour_literal(end)))

@@ -12,13 +12,9 @@ BUY = "Buy"
 SELL = "Sell"
 
 
-def closed_orders(raw: DataFrame) -> DataFrame:
-    """Orders of the raw export that are closed, with UTC open time and units.
-
-    The still-open test reads the raw close-time text, so it runs before any parsing.
-    """
-    kept = raw.filter(~is_open_order("close_time"))
-    return kept.select(
+def opened_orders(raw: DataFrame) -> DataFrame:
+    """Orders of the raw export with UTC open time and units."""
+    return raw.select(
         "symbol",
         "command",
         order_timestamp("open_time").alias("open_ts"),
@@ -26,6 +22,14 @@ def closed_orders(raw: DataFrame) -> DataFrame:
     ).filter(F.col("open_ts").isNotNull())
 
 
+def closed_orders(raw: DataFrame) -> DataFrame:
+    """The opened orders that are closed by now.
+
+    The still-open test reads the raw close-time text, so it runs before any parsing.
+    """
+    return opened_orders(raw.filter(~is_open_order("close_time")))
+
+
 def volume_by_side(orders: DataFrame, buy: str = BUY, sell: str = SELL, key: str = "symbol") -> DataFrame:
     """Units per key and hour-ending bucket of the open time, per side.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from signalgrid.functions.time import hour_literal
 from signalgrid.functions.values import direction_label
 from signalgrid.operators.timeseries import hour_index, hourly_grid, interpolate_linear
 
@@ -63,6 +64,26 @@ def label_prices(
     )
 
 
-def relabel(prices: DataFrame, threshold: float) -> DataFrame:
-    """The same hours labelled under another threshold on ``ret_norm``."""
-    return prices.withColumn("label", direction_label("ret_norm", threshold))
+def known_prices(closes: DataFrame, keys: DataFrame, start: str = GRID_START, end: str = GRID_END) -> DataFrame:
+    """Hourly ``close`` as known at the time, and ``ret`` to the next hour's.
+
+    A missing close is the last one before it, never a value between it and a later one; it is
+    NULL before the first.
+    """
+    key_cols = keys.columns
+    so_far = Window.partitionBy(*key_cols).orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
+    sampled = sample_on_grid(hourly_grid(keys, start, end), closes, key_cols)
+    filled = sampled.withColumn("close", F.last("close", ignorenulls=True).over(so_far))
+    return forward_returns(filled, key_cols).select(*key_cols, "hour", "close", "ret")
+
+
+def label_from_past(prices: DataFrame, keys: list[str], since: str, threshold: float = THRESHOLD) -> DataFrame:
+    """Adds ``ret_norm``, ``label`` and ``split`` (test from ``since`` on).
+
+    Returns are divided by their range before ``since``, so no later price affects a label's scale.
+    """
+    new = F.col("hour") >= hour_literal(since)
+    past = F.when(~new, F.col("ret"))
+    w = Window.partitionBy(*keys)
+    scaled = prices.withColumn("ret_norm", F.try_divide("ret", F.max(past).over(w) - F.min(past).over(w)))
+    return scaled.withColumns({"label": direction_label("ret_norm", threshold), "split": F.when(new, "test").otherwise("train")})

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from signalgrid.operators.features import event_matrix, movement_matrix
+from signalgrid.operators.features import event_matrix, keyword_lags, movement_matrix
 from signalgrid.operators.news import keyword_totals, select_keywords
 from signalgrid.operators.prices import GRID_END, GRID_START
 from signalgrid.operators.reactions import keyword_reactions
@@ -20,19 +20,21 @@ def model_keywords(run: Run, counts: DataFrame, start: str, end: str, min_articl
     return select_keywords(keyword_totals(counts, every, start, end), min_articles) if min_articles else every
 
 
-def event_design(run: Run, start: str = GRID_START, end: str = GRID_END, min_articles: int = 0) -> DataFrame:
-    """Split, label and 24 lags of every keyword's hourly article count, per ticker and hour.
+def event_labels(run: Run, start: str = GRID_START, end: str = GRID_END) -> DataFrame:
+    """Split and label per ticker and hour."""
+    return chronological_split(price_labels(run, start, end).select("ticker", "hour", "label"), ["ticker"])
 
-    The chronological split is decided before the wide features join.
-    """
-    prices = chronological_split(price_labels(run, start, end).select("ticker", "hour", "label"), ["ticker"])
+
+def event_lags(run: Run, start: str = GRID_START, end: str = GRID_END, min_articles: int = 0) -> DataFrame:
+    """24 lags of every keyword's hourly article count, per hour."""
     counts = news.news_counts(run)
-    return event_matrix(prices, counts, model_keywords(run, counts, start, end, min_articles), start, end)
+    return keyword_lags(counts, model_keywords(run, counts, start, end, min_articles), start, end)
 
 
 def event_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Design matrix for the event model over the default grid."""
-    return event_design(Run(spark, data_dir, "event_features")).drop("split")
+    run = Run(spark, data_dir, "event_features")
+    return event_matrix(price_labels(run).select("ticker", "hour", "label"), event_lags(run))
 
 
 def keyword_price_reaction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark import StorageLevel
+from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,37 +29,62 @@ from signalgrid.operators.models import (
     class_probabilities,
     Trees,
     fit_binary,
+    fit_together,
     load_model,
-    probability,
     round_errors,
     save_model,
     split_counts,
     stop_round,
+    training_order,
     with_vectors,
 )
-from signalgrid.operators.prices import GRID_END, GRID_START
+from signalgrid.operators.prices import GRID_END
 from signalgrid.operators.timeseries import chronological_split
 from signalgrid.plans import interest
 from signalgrid.plans.common import Run
-from signalgrid.plans.features import movement_design, event_design
+from signalgrid.plans.features import event_labels, event_lags, movement_design
 
 SPLIT = ["split"]
 MOVEMENT_START = "2025-04-01 00:00:00"
 TOP_FEATURES = 50
+# One group an hour is drawn on average when a quarter of the rows are.
+TICKER_GROUPS = 4
 CLASS_NAMES = ("p_steady", "p_up", "p_down")
 
 
 class EventModel:
-    """The event model of one run: training rows, the fitted trees and the stopping round."""
+    """The event model of one run: targets per ticker and hour, the lags of each hour, and the fitted trees.
+
+    All tickers see the same news, so an hour's lags are stored and scored once. For training, the
+    tickers are spread over TICKER_GROUPS groups, and those of one group, hour and target are one
+    row that weighs as much as all of them. Row subsampling draws from these rows. The cost of a
+    fit so stops growing with the number of tickers.
+    """
 
-    def __init__(self, run: Run, design: DataFrame | None = None, params: dict = EVENT_PARAMS):
-        """``design`` has ticker, hour, split, label and features; by default the run's event matrix."""
-        design = design or event_design(run, GRID_START, GRID_END)
-        rows = design.select("ticker", "hour", "split", event_target("label").alias("target"), "features")
+    def __init__(self, run: Run, labels: DataFrame, lags: DataFrame, params: dict = EVENT_PARAMS, name: str = "event"):
+        """``labels`` has ticker, hour, split and label; ``lags`` has hour and features."""
+        rows = labels.select("ticker", "hour", "split", event_target("label").alias("target"))
         self.run = run
-        self.rows = run.save(rows, "event_rows")
+        self.name = name
+        self.rows = run.save(rows, f"{name}_rows")
+        self.lags = run.save(lags, f"{name}_lags")
         self.params = params
 
+    def _training_rows(self) -> DataFrame:
+        group = F.pmod(F.xxhash64("ticker"), F.lit(TICKER_GROUPS)).alias("group")
+        groups = self.rows.where("split = 'train'").groupBy("hour", "target", group).agg(F.count(F.lit(1)).cast("double").alias("weight"))
+        rows = training_order(groups.join(self.lags, "hour"), ["hour", "target", "group"])
+        return with_vectors(rows).select(FEATURES_VEC, "target", "weight")
+
+    def fit(self, rounds: int = SCORING_ROUNDS) -> None:
+        """Fits and saves just ``rounds`` rounds."""
+        train = self._training_rows().persist(StorageLevel.MEMORY_AND_DISK)
+        self._keep(fit_binary(train, "target", self.params, rounds, weight="weight"))
+        train.unpersist()
+
+    def _keep(self, model: GBTClassificationModel) -> None:
+        self.model, self.trees = model, save_model(self.run.spark, model, self.run.path(f"{self.name}_model"))
+
     def train(self, patience: int = PATIENCE, max_rounds: int = MAX_ROUNDS, first_cap: int = FIRST_CAP) -> None:
         """Fits up to ``max_rounds`` rounds, stopping ``patience`` rounds after the best test AUC.
 
@@ -63,13 +92,11 @@ class EventModel:
         shorter fit, so the curve and the stopping round are those of one long fit. The model
         that is saved has just the rounds that score.
         """
-        spark = self.run.spark
-        vec = with_vectors(self.rows).persist(StorageLevel.MEMORY_AND_DISK)
-        train = vec.filter(F.col("split") == "train").select(FEATURES_VEC, "target")
+        train = self._training_rows().persist(StorageLevel.MEMORY_AND_DISK)
         cap = min(first_cap, max_rounds)
         while True:
-            model = fit_binary(train, "target", self.params, cap)
-            trees = save_model(spark, model, self.run.path(f"event_fit_{cap}"))
+            model = fit_binary(train, "target", self.params, cap, weight="weight")
+            trees = save_model(self.run.spark, model, self.run.path(f"{self.name}_fit_{cap}"))
             curve = self._round_aucs(trees).collect()
             test = {r["round"]: r["auc"] for r in curve if r["split"] == "test"}
             stop = stop_round([test.get(r) for r in range(1, trees.rounds + 1)], patience)
@@ -79,18 +106,20 @@ class EventModel:
         self.stop = stop or trees.rounds
         scoring = min(SCORING_ROUNDS, self.stop)
         if scoring < trees.rounds:
-            model = fit_binary(train, "target", self.params, scoring)
-        trees = save_model(spark, model, self.run.path("event_model"))
-        vec.unpersist()
-        self.model, self.trees = model, trees
+            model = fit_binary(train, "target", self.params, scoring, weight="weight")
+        self._keep(model)
+        train.unpersist()
         test_auc = [test.get(r) for r in range(1, self.stop + 1)]
         self.best = best_round(test_auc)
         self.curve = [r for r in curve if r["round"] <= self.stop]
 
-    def _round_aucs(self, trees) -> DataFrame:
-        per_round = self.rows.select(
-            "split", "target", F.posexplode(trees.margins(F.col("features"))).alias("_r", "_m")
-        ).withColumn("round", (F.col("_r") + 1).cast("int"))
+    def _round_aucs(self, trees: Trees) -> DataFrame:
+        margins = self.lags.select("hour", trees.margins(F.col("features")).alias("_all"))
+        per_round = (
+            self.rows.join(margins, "hour")
+            .select("split", "target", F.posexplode("_all").alias("_r", "_m"))
+            .withColumn("round", (F.col("_r") + 1).cast("int"))
+        )
         return metrics.roc_auc(per_round, "target", "_m", ["round", "split"]).select("round", "split", "auc")
 
     def load(self, path: str) -> None:
@@ -100,8 +129,9 @@ class EventModel:
 
     def scored(self) -> DataFrame:
         """Every row with the probability of a move."""
-        p = probability(self.trees.margin(F.col("features")))
-        return self.rows.select("ticker", "hour", "split", "target", p.alias("event_probability"))
+        judged = self.model.transform(with_vectors(self.lags))
+        chances = judged.select("hour", vector_to_array("probability").getItem(1).alias("event_probability"))
+        return self.rows.join(chances, "hour").select("ticker", "hour", "split", "target", "event_probability")
 
     def curve_frame(self) -> DataFrame:
         """Train and test AUC per round up to the stopping round, with the best round marked."""
@@ -110,13 +140,17 @@ class EventModel:
         return self.run.spark.createDataFrame(rows, schema)
 
 
+def _event_model(run: Run) -> EventModel:
+    return EventModel(run, event_labels(run), event_lags(run))
+
+
 def detect_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fits the event model on lagged keyword counts and scores every ticker and hour.
 
     Saves the model, and the train and test AUC of the probabilities as a table.
     """
     run = Run(spark, data_dir, "detect_events", out_dir)
-    model = EventModel(run)
+    model = _event_model(run)
     model.train()
     scored = run.save(model.scored(), "event_scores")
     run.save(metrics.roc_auc(scored, "target", "event_probability", SPLIT), "event_auc")
@@ -126,7 +160,7 @@ def detect_events(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def validation_curve(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train and test AUC of the event model after each round, up to early stopping."""
     run = Run(spark, data_dir, "validation_curve", out_dir)
-    model = EventModel(run)
+    model = _event_model(run)
     model.train()
     return run.save(model.curve_frame(), "validation_curve")
 
@@ -137,7 +171,7 @@ def stack_event_score(spark: SparkSession, data_dir: str, out_dir: str | None =
     ``model_path`` is the ``event_model`` folder of an earlier run; without it a model is fitted.
     """
     run = Run(spark, data_dir, "stack_event_score", out_dir)
-    model = EventModel(run)
+    model = _event_model(run)
     if model_path:
         model.load(model_path)
     else:
@@ -148,31 +182,40 @@ def stack_event_score(spark: SparkSession, data_dir: str, out_dir: str | None =
 class MovementModel:
     """Three one-against-rest boosted-tree models over the movement matrix of one run."""
 
-    def __init__(self, run: Run, design: DataFrame, params: dict = MOVEMENT_PARAMS):
-        rows = chronological_split(design, ["ticker"]).select(
-            "ticker", "hour", "split", movement_class("label").alias("class"), "features"
-        )
+    def __init__(
+        self, run: Run, design: DataFrame, params: dict = MOVEMENT_PARAMS, name: str = "movement", fit_ticker: str | None = None
+    ):
+        """``design`` has ticker, hour, label and features; without a ``split``, the last hours are test.
+
+        The model is fitted on the training rows of ``fit_ticker``, or of all tickers.
+        """
+        if "split" not in design.columns:
+            design = chronological_split(design, ["ticker"])
+        rows = design.select("ticker", "hour", "split", movement_class("label").alias("class"), "features")
         self.run = run
-        self.rows = run.save(rows, "movement_rows")
+        self.name = name
+        self.rows = run.save(rows, f"{name}_rows")
         self.params = params
-
-    def train(self, rounds: int = SCORING_ROUNDS, name: str = "movement_model") -> None:
-        """Fits and saves one model per class, as ``name`` and the class."""
-        spark = self.run.spark
-        vec = with_vectors(self.rows).persist(StorageLevel.MEMORY_AND_DISK)
-        train = vec.filter(F.col("split") == "train")
+        own = F.lit(True) if fit_ticker is None else F.col("ticker") == fit_ticker
+        self.fit_rows = self.rows.where((F.col("split") == "train") & own)
+
+    def train(self, rounds: int = SCORING_ROUNDS, name: str | None = None) -> None:
+        """Fits one model per class and saves it under ``name`` and the class."""
+        spark, name = self.run.spark, name or f"{self.name}_model"
+        rows = training_order(self.fit_rows, ["ticker", "hour"])
+        train = with_vectors(rows).select(FEATURES_VEC, "class").persist(StorageLevel.MEMORY_AND_DISK)
         present = {r["class"]: r["n"] for r in train.groupBy("class").agg(F.count(F.lit(1)).alias("n")).collect()}
-        self.models, self.trees = [], []
-        for k in range(CLASSES):
+
+        def fit(k: int) -> tuple:
             if not present.get(k) or len(present) == 1:
-                self.models.append(1.0 if present.get(k) else 0.0)
-                self.trees.append(float("inf") if present.get(k) else float("-inf"))
-                continue
+                return (1.0, float("inf")) if present.get(k) else (0.0, float("-inf"))
             labelled = train.select(FEATURES_VEC, (F.col("class") == k).cast("double").alias("_y"))
             model = fit_binary(labelled, "_y", self.params, rounds)
-            self.models.append(model)
-            self.trees.append(save_model(spark, model, self.run.path(f"{name}_{k}")))
-        vec.unpersist()
+            return model, save_model(spark, model, self.run.path(f"{name}_{k}"))
+
+        fitted = fit_together(spark, [partial(fit, k) for k in range(CLASSES)])
+        self.models, self.trees = map(list, zip(*fitted))
+        train.unpersist()
 
     def train_to_best(self, patience: int = MOVEMENT_PATIENCE, max_rounds: int = MOVEMENT_MAX_ROUNDS, first_cap: int = MOVEMENT_FIRST_CAP) -> DataFrame:
         """Fits the rounds with the fewest test errors; returns the errors after each round tried.
@@ -286,7 +329,7 @@ def forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     AUC, micro AUC, accuracy and the most used features.
     """
     run = Run(spark, data_dir, "forecast", out_dir)
-    event = EventModel(run)
+    event = _event_model(run)
     event.train()
     stage = run.save(event.scored().select("ticker", "hour", "split", "target", "event_probability"), "event_probability")
     run.save(metrics.roc_auc(stage, "target", "event_probability", SPLIT), "event_auc")

@@ -49,6 +49,15 @@ def test_saved_trees_reproduce_model_probabilities(spark, planted, scratch_dir):
     assert hits / len(rows) > 0.9
 
 
+def test_a_weighted_row_counts_like_repeated_rows(spark, planted):
+    everything = EVENT_PARAMS | {"subsamplingRate": 1.0, "featureSubsetStrategy": "all"}
+    rows = planted.limit(60).withColumn("weight", (F.col("y") + 2).cast("double")).coalesce(1).cache()
+    repeated = rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("weight").cast("int"))))
+    fits = [fit_binary(rows, "y", everything, 3, weight="weight"), fit_binary(repeated, "y", everything, 3)]
+    chance = lambda model: [r["p"] for r in model.transform(rows).select(vector_to_array("probability").getItem(1).alias("p")).collect()]
+    assert chance(fits[0]) == pytest.approx(chance(fits[1]))
+
+
 def test_margins_per_round_end_at_the_full_margin(spark, planted, scratch_dir):
     model = fit_binary(planted, "y", EVENT_PARAMS, 5)
     trees = save_model(spark, model, os.path.join(scratch_dir, "planted_rounds"))
@@ -73,12 +82,13 @@ def test_saved_event_model_gives_the_returned_probabilities(spark, scratch_dir):
     hours = [("EURUSD", i, "train" if i < 340 else "test", int((i * 7 % 10 > 6) ^ (i % 17 == 0)), [float(i * 7 % 10), float(i % 3)]) for i in range(400)]
     design = spark.createDataFrame(hours, "ticker string, hour int, split string, label int, features array<double>")
     run = Run(spark, "", "planted_event_model", os.path.join(scratch_dir, "planted_event"))
-    model = EventModel(run, design)
+    labels, lags = design.drop("features"), design.select("hour", "features")
+    model = EventModel(run, labels, lags)
     model.train(patience=3, max_rounds=12, first_cap=12)
     fitted = {r["hour"]: r["event_probability"] for r in model.scored().collect()}
     assert len(fitted) == 400 and model.trees.rounds == min(model.stop, 50)
 
-    again = EventModel(Run(spark, "", "reloaded_event_model"), design)
+    again = EventModel(Run(spark, "", "reloaded_event_model"), labels, lags)
     again.load(run.path("event_model"))
     assert {r["hour"]: r["event_probability"] for r in again.scored().collect()} == fitted
     direct = load_model(run.path("event_model")).transform(with_vectors(design))
