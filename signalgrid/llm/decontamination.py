@@ -1,9 +1,10 @@
 """Finds passages of benchmark items in documents, allowing for small edits.
 
-The q-gram lemma: a window of w letters that occurs in a text with at most k edits shares at
-least w + 1 - q * (k + 1) of its q-grams with it, all within a band of k + 1 diagonals (text
-position minus window position). Shared q-grams are counted by window in overlapping bands,
-bands with fewer are dropped, and the rest is aligned letter by letter within the band.
+The q-gram lemma: w letters that occur in a text with k changed letters share at least
+w + 1 - q * (k + 1) of their q-grams with it; a replaced word costs fewer q-grams than as many
+scattered letters. All of them lie within a band of diagonals (text position minus item
+position). Shared q-grams are counted by item and band wherever they lie in the item; each
+stretch of WINDOW letters with enough of them is aligned with the text letter by letter.
 
 Only letters and digits are compared, without case, so spacing, line breaks and punctuation
 do not hide a passage.
@@ -26,11 +27,12 @@ from signalgrid.sources.tables import read_table
 
 GRAM = 10
 WINDOW = 60
-STEP = 20
-EDITS = 3
+SCATTERED = 3  # changed letters in WINDOW that never hide a passage, wherever they are
+EDITS = 12  # edits allowed in WINDOW: a replaced word
 MIN_LETTERS = 40
 ITEMS_CHARS = 2_000_000
 SLOT_BITS = 22
+ALIGNED_AT_ONCE = 4096
 
 # Letters and digits stay, capitals become small, every other ASCII byte is dropped (0).
 FOLD = np.array([ord(chr(b).lower()) if chr(b).isalnum() else 0 for b in range(128)] + [*range(128, 256)], dtype=np.uint8)
@@ -66,51 +68,40 @@ def grams(codes: np.ndarray) -> np.ndarray:
 
 
 class Index(NamedTuple):
-    """Windows of the benchmark items and their q-grams."""
-
-    windows: np.ndarray  # (windows, WINDOW) letters, 0 beyond a window's end
-    sizes: np.ndarray  # letters of each window
-    edits: np.ndarray  # edits allowed
-    shared: np.ndarray  # q-grams a match shares at least
-    items: np.ndarray  # position of the window's item
-    hashes: np.ndarray  # sorted q-grams of all windows
-    window: np.ndarray  # window of each q-gram
-    at: np.ndarray  # position of each q-gram in its window
+    """Letters of the benchmark items and their q-grams."""
+
+    codes: np.ndarray  # folded letters of all items in a row
+    offsets: np.ndarray  # first letter of each item
+    shared: np.ndarray  # q-grams that WINDOW letters of each item share at least with a match
+    hashes: np.ndarray  # sorted q-grams of all items
+    at: np.ndarray  # position of each q-gram in ``codes``
+    item: np.ndarray  # item of each q-gram
     slots: np.ndarray  # True where some q-gram's leading bits point
 
 
 def build_index(texts: pa.Array) -> Index | None:
-    """Cut each item into windows of WINDOW letters, STEP apart; a shorter item is one window."""
+    """Every q-gram of the items that have MIN_LETTERS letters; None without such items."""
     x = letters(texts)
-    rows = []
-    for item, (low, high) in enumerate(zip(x.offsets[:-1], x.offsets[1:])):
-        if high - low >= MIN_LETTERS:
-            last = max(low, high - WINDOW)
-            rows += [(item, start, min(start + WINDOW, high)) for start in [*range(low, last, STEP), last]]
-    if not rows:
+    sizes = np.diff(x.offsets)
+    count = np.where(sizes >= MIN_LETTERS, sizes - GRAM + 1, 0)
+    if not count.any():
         return None
-    item, low, high = np.array(rows).T
-    sizes = high - low
-    windows = np.zeros((len(rows), WINDOW), dtype=np.uint8)
-    for row, (start, end) in enumerate(zip(low, high)):
-        windows[row, : end - start] = x.codes[start:end]
-    edits = sizes * EDITS // WINDOW
-    count = sizes - GRAM + 1
-    window = np.repeat(np.arange(len(rows)), count)
-    at = np.arange(len(window)) - np.repeat(np.cumsum(count) - count, count)
-    hashes = grams(x.codes)[low[window] + at]
+    item = np.repeat(np.arange(len(sizes)), count)
+    at = np.arange(len(item)) - np.repeat(np.cumsum(count) - count, count) + x.offsets[item]
+    hashes = grams(x.codes)[at]
     order = np.argsort(hashes, kind="stable")
     slots = np.zeros(1 << SLOT_BITS, dtype=bool)
     slots[(hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)] = True
-    return Index(windows, sizes, edits, sizes + 1 - GRAM * (edits + 1), item, hashes[order], window[order], at[order], slots)
+    size = np.minimum(sizes, WINDOW)
+    return Index(x.codes, x.offsets, size + 1 - GRAM * (size * SCATTERED // WINDOW + 1), hashes[order], at[order], item[order], slots)
 
 
 def _dense(hits: np.ndarray, index: Index) -> np.ndarray:
-    """Positions of hits that lie in some stretch with enough hits for a match of any window."""
+    """Positions of hits that lie in some stretch with enough hits for a match of any item."""
     span = WINDOW + EDITS
     total = np.concatenate([[0], np.cumsum(hits)])
     ends = np.minimum(np.arange(len(hits)) + span, len(hits))
-    enough = total[ends] - total[:-1] >= index.shared.min()
+    enough = total[ends] - total[:-1] >= index.shared[index.item].min()
     cover = np.zeros(len(hits) + 1, dtype=np.int32)
     starts = np.flatnonzero(enough)
     np.add.at(cover, starts, 1)
@@ -118,50 +109,87 @@ def _dense(hits: np.ndarray, index: Index) -> np.ndarray:
     return np.flatnonzero(hits & (np.cumsum(cover[:-1]) > 0))
 
 
-def _candidates(x: Letters, index: Index) -> tuple[np.ndarray, np.ndarray]:
-    """(window, first diagonal) of every band that shares enough q-grams with a window."""
+class Windows(NamedTuple):
+    """Stretches of up to WINDOW letters of items, each with the part of a text that may hold it."""
+
+    text: np.ndarray
+    item: np.ndarray
+    start: np.ndarray  # first letter in the items
+    size: np.ndarray
+    low: np.ndarray  # letters of the text to search
+    high: np.ndarray
+
+
+def _candidates(x: Letters, index: Index) -> Windows:
+    """Every stretch of an item that shares enough q-grams with a text within one band."""
     codes = grams(x.codes)
-    hits = index.slots[(codes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)]
-    at = _dense(hits, index)
-    low = np.searchsorted(index.hashes, codes[at], "left")
-    count = np.searchsorted(index.hashes, codes[at], "right") - low
-    gram = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(low, count)
-    diagonal = np.repeat(at, count) - index.at[gram] + WINDOW
+    at = _dense(index.slots[(codes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)], index)
+    text = np.searchsorted(x.offsets, at, "right") - 1
+    whole = at + GRAM <= x.offsets[text + 1]
+    at, text = at[whole], text[whole]
+    first = np.searchsorted(index.hashes, codes[at], "left")
+    count = np.searchsorted(index.hashes, codes[at], "right") - first
+    gram = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(first, count)
+    at, text, item = np.repeat(at, count), np.repeat(text, count), index.item[gram]
+    # Gaps between items and between texts keep q-grams of different ones apart.
+    place = index.at[gram] + item * WINDOW
+    row = len(index.codes) + len(index.offsets) * WINDOW
     width = EDITS + 1
+    diagonal = at + text * 2 * WINDOW - place + row + width
     # Bands are two widths wide and start one width apart, so a match lies whole in one of them.
     band = np.concatenate([diagonal // width, diagonal // width - 1])
-    key = np.tile(index.window[gram], 2) * (len(x.codes) + 2 * WINDOW) + np.maximum(band, 0)
-    key, shared = np.unique(key, return_counts=True)
-    window, band = np.divmod(key, len(x.codes) + 2 * WINDOW)
-    keep = shared >= index.shared[window]
-    return window[keep], band[keep] * width - WINDOW
-
-
-def _align(x: Letters, text: np.ndarray, window: np.ndarray, diagonal: np.ndarray, index: Index) -> tuple[np.ndarray, np.ndarray]:
-    """Fewest edits of each window within its band, and the letter after the match.
-
-    Row r of the alignment covers the text from ``diagonal + r`` on; the match may start and
-    end anywhere in the band.
+    key, one = np.unique(band * (row + WINDOW) + np.tile(place, 2), return_index=True)
+    band, one = band[one], one % max(len(place), 1)
+    text, item, letter = text[one], item[one], index.at[gram][one]
+    last = np.arange(len(key)) + index.shared[item] - 1
+    near = last < len(key)
+    last = np.minimum(last, len(key) - 1)
+    near &= key[last] - key <= WINDOW - GRAM
+    band, text, item, letter, last = band[near], text[near], item[near], letter[near], letter[last[near]]
+    # All stretches that hold these q-grams, without those that the q-gram before gave already.
+    begin, end = index.offsets[item], index.offsets[item + 1]
+    size = np.minimum(end - begin, WINDOW)
+    low, high = np.maximum(last + GRAM - WINDOW, begin), np.minimum(letter, end - size)
+    again = np.flatnonzero((band[1:] == band[:-1]) & (item[1:] == item[:-1]) & (text[1:] == text[:-1])) + 1
+    low[again] = np.maximum(low[again], high[again - 1] + 1)
+    count = np.maximum(high - low + 1, 0)
+    start = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(low, count)
+    band, text, item, size = (np.repeat(v, count) for v in (band, text, item, size))
+    near = band * width - row - width + start + item * WINDOW - text * 2 * WINDOW
+    return Windows(text, item, start, size, np.maximum(near - EDITS, x.offsets[text]), np.minimum(near + 2 * width + size + EDITS, x.offsets[text + 1]))
+
+
+def _align(x: Letters, w: Windows, index: Index, back: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Fewest edits of each stretch anywhere in its part of the text, and the letter after that match.
+
+    With ``back``, both are read from their ends, and the match's first letter is returned.
+    The alignment's columns are kept as bits (Myers' algorithm), one 64-bit word a stretch.
     """
-    margin = EDITS + 1
-    width = 2 * (EDITS + 1) + 2 * margin
-    low, high = x.offsets[text], x.offsets[text + 1]
-    column = np.arange(width)
-    start = diagonal - margin
-    best = np.zeros((len(window), width), dtype=np.int16)
-    result, end = np.full(len(window), 999), np.zeros(len(window), dtype=np.int64)
-    for row in range(int(index.sizes[window].max(initial=0))):
-        place = start[:, None] + row + column
-        inside = (place >= low[:, None]) & (place < high[:, None])
-        letter = np.where(inside, x.codes[np.clip(place, 0, len(x.codes) - 1)], 0)
-        now = best + np.where(letter == index.windows[window, row][:, None], 0, 1).astype(np.int16)
-        now[:, :-1] = np.minimum(now[:, :-1], best[:, 1:] + 1)
-        # A letter only the text has costs one: take the least of all cells to the left plus the distance.
-        best = (np.minimum.accumulate(now - column, axis=1) + column).astype(np.int16)
-        done = index.sizes[window] == row + 1
-        result[done] = best[done].min(axis=1)
-        end[done] = start[done] + row + best[done].argmin(axis=1) + 1
-    return result, np.clip(end, low, high)
+    fewest, found = w.size.copy(), np.where(back, w.high, w.low)
+    one = np.uint64(1)
+    for first in range(0, len(w.start), ALIGNED_AT_ONCE):
+        part = slice(first, first + ALIGNED_AT_ONCE)
+        start, size, low, high = w.start[part], w.size[part], w.low[part], w.high[part]
+        rows = np.arange(len(start))
+        same = np.zeros((len(start), 256), dtype=np.uint64)
+        for i in range(int(size.max())):
+            at = np.where(back, start + size - 1 - i, start + i)
+            same[rows, index.codes[np.clip(at, 0, len(index.codes) - 1)]] |= np.where(i < size, one << np.uint64(i), np.uint64(0))
+        top = (size - 1).astype(np.uint64)
+        up, down = np.full(len(start), ~np.uint64(0)), np.zeros(len(start), dtype=np.uint64)
+        edits = size.copy()
+        for i in range(int((high - low).max())):
+            at = np.where(back, high - 1 - i, low + i)
+            equal = same[rows, x.codes[np.clip(at, 0, len(x.codes) - 1)]]
+            across = (((equal & up) + up) ^ up) | equal
+            more, less = down | ~(across | up), up & across
+            edits += ((more >> top) & one).astype(np.int64) - ((less >> top) & one).astype(np.int64)
+            more, less, equal = more << one, less << one, equal | down
+            up, down = less | ~(equal | more), more & equal
+            better = (edits < fewest[part]) & (i < high - low)
+            fewest[part][better] = edits[better]
+            found[part][better] = (at + (not back))[better]
+    return fewest, found
 
 
 def _finder(index: Index, item_ids: np.ndarray):
@@ -171,21 +199,12 @@ def _finder(index: Index, item_ids: np.ndarray):
         for batch in batches:
             for first, texts in slices(batch.column(1)):
                 x = letters(texts)
-                window, diagonal = _candidates(x, index)
-                if not len(window):
-                    continue
-                middle = np.clip(diagonal + EDITS + 1 + index.sizes[window] // 2, 0, len(x.codes) - 1)
-                text = np.searchsorted(x.offsets, middle, "right") - 1
-                # A band at the seam of two texts may belong to either of them.
-                text = np.concatenate([text, np.maximum(text - 1, 0), np.minimum(text + 1, len(texts) - 1)])
-                window, diagonal = np.tile(window, 3), np.tile(diagonal, 3)
-                near = (diagonal + index.sizes[window] > x.offsets[text]) & (diagonal < x.offsets[text + 1])
-                text, window, diagonal = text[near], window[near], diagonal[near]
-                edits, end = _align(x, text, window, diagonal, index)
-                good = edits <= index.edits[window]
-                text, window, edits, end = text[good], window[good], edits[good], end[good]
-                start = np.maximum(end - index.sizes[window], x.offsets[text])
-                key, group = np.unique(text * len(item_ids) + index.items[window], return_inverse=True)
+                near = _candidates(x, index)
+                edits, end = _align(x, near, index)
+                good = edits <= near.size * EDITS // WINDOW
+                near, edits, end = Windows(*(v[good] for v in near)), edits[good], end[good]
+                start = _align(x, near._replace(high=end), index, back=True)[1]
+                key, group = np.unique(near.text * len(item_ids) + near.item, return_inverse=True)
                 if not len(key):
                     continue
                 ends = np.zeros(len(key), dtype=np.int64)
@@ -217,8 +236,10 @@ def benchmark_passages(
     """Every document and benchmark item that share a passage: id, item_id, start, end, edits.
 
     A passage is any WINDOW letters of an item (all of it, if shorter) that occur in the
-    document with at most EDITS edits in WINDOW. ``start`` and ``end`` span all passages of
-    the item in the document, in code points of the text; ``edits`` are those of the best one.
+    document with up to SCATTERED changed letters or one replaced word of up to EDITS letters.
+    Other edits, at most EDITS in WINDOW, are allowed where as many q-grams remain. ``start``
+    and ``end`` span all passages of the item in the document, in code points of the text;
+    ``edits`` are those of the best one.
 
     - Whole texts are searched; null and empty ones hold nothing.
     - Items under MIN_LETTERS letters are too short to tell a leak from chance and are skipped;
