@@ -1,7 +1,7 @@
 """Secret scan: a broad pattern finds candidates, a random forest removes the false positives.
 
 The forest judges a candidate by its length, how often its characters change class, how much of
-it dictionary words cover, the path of the text, and the words in front of it.
+it dictionary words cover, how it begins, the path of the text, and the words in front of it.
 """
 
 from __future__ import annotations
@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from signalgrid.llm.spans import before, find_spans
 
-TOKEN = "A-Za-z0-9+/_=-"
-# Runs of 16 or more token characters with both a letter and a digit.
-CANDIDATE = rf"(?<![{TOKEN}])(?=[A-Za-z+/_=-]*+[0-9])(?=[0-9+/_=-]*+[A-Za-z])[{TOKEN}]{{16,}}+"
+TOKEN = "A-Za-z0-9+/_-"
+# Runs of 16 or more token characters with both a letter and a digit, and the padding at their end.
+CANDIDATE = rf"(?<![{TOKEN}])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])[{TOKEN}]{{16,}}+(?:={{1,2}}(?![={TOKEN}]))?+"
+# How keys of widely used services begin.
+KEY_BEGINNINGS = r"^(?:A[KS]IA[0-9A-Z]|gh[pousr]_|github_pat_|glpat-|[sr]k_(?:live|test)_|sk-|xox[abprs]-|AIza|npm_|hf_|eyJ)"
 DICTIONARY = (
     "access account admin and api auth build client code config data default docs example file for from function goes here host image "
     "index key label local main model name number object option page path placeholder private public release sample secret section "
@@ -25,7 +27,7 @@ DICTIONARY = (
 SECRET_WORDS = r"(?i)(?:secret|token|passw|pwd|api.?key|auth|credential|private)[^\n]{0,20}$"
 HARMLESS_WORDS = r"(?i)(?:commit|revision|sha|md5|checksum|digest|hash|uuid|guid|etag|version|section)[^\n]{0,20}$"
 HARMLESS_PATHS = r"(?i)(?:test|example|sample|fixture|mock|docs?/)"
-FEATURES = ("chars", "transitions", "variety", "coverage", "harmless_path", "secret_words", "harmless_words", "assigned")
+FEATURES = ("chars", "transitions", "variety", "coverage", "harmless_path", "secret_words", "harmless_words", "assigned", "key_beginning")
 CONTEXT = 40
 FIT_ROWS = 20_000
 TREES = 20
@@ -49,6 +51,7 @@ def _describe(candidate: Column, text: Column, path: Column) -> list[Column]:
         flag(near, SECRET_WORDS),
         flag(near, HARMLESS_WORDS),
         flag(near, r"""[=:]\s*["']?$"""),
+        flag(token, KEY_BEGINNINGS),
     ]
     return [v.alias(n) for v, n in zip(values, FEATURES)]
 
