@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from signalgrid.llm.storage import stored
 
 DAMPING = 0.85
-ROUNDS = 10
+TOLERANCE = 0.001  # largest change of any host's score, as a share of it, at which scores have settled
 BLOCK_AT = 0.5
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -51,11 +51,12 @@ def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
     return pages.select(F.col(url_col).alias("from_url"), F.explode(hrefs).alias("to_url"))
 
 
-def host_trust(edges: DataFrame, seeds: DataFrame, rounds: int = ROUNDS, damping: float = DAMPING) -> DataFrame:
+def host_trust(edges: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE, damping: float = DAMPING) -> DataFrame:
     """(host, trust, distrust) after spreading the seeds' scores over the edges.
 
     ``edges`` is (a, b, links), one row per pair of linked hosts; ``seeds`` is (host, trust,
-    distrust). Hosts that no score reaches are left out.
+    distrust). Scores spread until no host's changes by more than ``tolerance`` of itself, so every
+    host that links lead to is reached, however far. Hosts that no score reaches are left out.
     """
     both = edges.select(F.lit(True).alias("good"), F.col("a").alias("host"), F.col("b").alias("next"), "links").unionByName(
         edges.select(F.lit(False).alias("good"), F.col("b").alias("host"), F.col("a").alias("next"), "links")
@@ -65,11 +66,13 @@ def host_trust(edges: DataFrame, seeds: DataFrame, rounds: int = ROUNDS, damping
     start = seeds.select("host", F.explode(F.create_map(F.lit(True), "trust", F.lit(False), "distrust")).alias("good", "score")).where("score > 0")
     total = start.groupBy("good").agg(F.sum("score").alias("total"))
     start = stored(start.join(F.broadcast(total), "good").select("good", "host", (F.col("score") / F.col("total")).alias("score")), "host-seeds")
-    scores = start
-    for _ in range(rounds):
-        moved = flow.join(scores, ["good", "host"]).select("good", F.col("next").alias("host"), (F.col("score") * F.col("part") * damping).alias("score"))
-        kept = start.select("good", "host", (F.col("score") * (1 - damping)).alias("score"))
-        scores = stored(moved.unionByName(kept).groupBy("good", "host").agg(F.sum("score").alias("score")), "host-scores")
+    kept = start.select("good", "host", (F.col("score") * (1 - damping)).alias("score"), F.lit(0.0).alias("old"))
+    scores, settled = kept, False
+    while not settled:
+        moved = flow.join(scores, ["good", "host"]).select("good", F.col("next").alias("host"), (F.col("score") * F.col("part") * damping).alias("score"), F.lit(0.0).alias("old"))
+        last = scores.select("good", "host", F.lit(0.0).alias("score"), F.col("score").alias("old"))
+        scores = stored(moved.unionByName(kept).unionByName(last).groupBy("good", "host").agg(F.sum("score").alias("score"), F.sum("old").alias("old")), "host-scores")
+        settled = scores.where(F.col("score") - F.col("old") > tolerance * F.col("score")).isEmpty()
     return scores.groupBy("host").agg(
         F.sum(F.when(F.col("good"), F.col("score")).otherwise(0.0)).alias("trust"),
         F.sum(F.when(~F.col("good"), F.col("score")).otherwise(0.0)).alias("distrust"),
