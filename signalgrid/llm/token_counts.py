@@ -23,6 +23,8 @@ TOKEN_LIMIT = 4096
 # Most used pre-tokens that every task gets with their counts; all others are joined.
 COMMON = 1 << 19
 MARK = "▁"
+# Bytes of text looked at together; larger slices repeat fewer words.
+SLICE_BYTES = 1 << 22
 # At most this many pre-tokens, and bytes of them, are tokenized at a time.
 TOKENIZED_AT_ONCE, TOKENIZED_BYTES = 10_000, 1 << 20
 
@@ -63,7 +65,7 @@ def pre_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 def _distinct_pre_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """mapInArrow function: (text) to (pre_token, uses), added up by slice."""
     for batch in batches:
-        for _, texts in slices(batch.column(0)):
+        for _, texts in slices(batch.column(0), SLICE_BYTES):
             coded = pre_tokens(texts)[0].dictionary_encode()
             uses = np.bincount(coded.indices.to_numpy(zero_copy_only=False), minlength=len(coded.dictionary))
             yield pa.RecordBatch.from_arrays([coded.dictionary, pa.array(uses, pa.int64())], ["pre_token", "uses"])
@@ -97,14 +99,13 @@ def _add_up(common: pa.Table):
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, tokens = common["pre_token"].combine_chunks(), common["tokens"].to_numpy()
         for batch in batches:
-            for first, texts in slices(batch.column(1)):
+            for first, texts in slices(batch.column(1), SLICE_BYTES):
                 words, offsets = pre_tokens(texts)
                 coded = words.dictionary_encode()
                 code, text = coded.indices.to_numpy(zero_copy_only=False), np.repeat(np.arange(len(texts)), np.diff(offsets))
                 place = pc.fill_null(pc.index_in(coded.dictionary, value_set=known), -1).to_numpy(zero_copy_only=False)[code]
                 found = place >= 0
-                sums = np.zeros(len(texts), np.int64)
-                np.add.at(sums, text[found], tokens[place[found]])
+                sums = np.bincount(text[found], tokens[place[found]], len(texts)).astype(np.int64)
                 rare, uses = np.unique(text[~found] * len(coded.dictionary) + code[~found], return_counts=True)
                 rest = pa.StructArray.from_arrays(
                     [coded.dictionary.take(pa.array(rare % max(1, len(coded.dictionary)))), pa.array(uses, pa.int64())], ["pre_token", "uses"]
