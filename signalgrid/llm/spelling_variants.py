@@ -19,7 +19,7 @@ from signalgrid.llm.storage import stored
 from signalgrid.llm.text_hashes import mix
 
 LETTERS = "[A-Za-zÀ-ÿ]+"
-SYMBOLS = 8
+SYMBOLS = 12
 MIN_LENGTH = 6
 MIN_COUNT = 5
 # A word is a variant of a near word that is at least so many times as frequent.
@@ -71,7 +71,11 @@ def _keys(symbols: int):
 
 
 def _neighbour_keys(symbols: int):
-    """mapInArrow function: (id, word) to one (id, key) for each reduced word at most one edit away."""
+    """mapInArrow function: (id, word) to (id, key, same) for the reduced words at most one edit away.
+
+    Each edit is listed from one of its two ends: the longer word, or the one whose replaced
+    symbol is less. ``same`` marks the reduced word itself, which both ends list.
+    """
     inverse = np.uint64(pow(BASE, -1, 1 << 64))
     every = np.arange(1, symbols + 1, dtype=np.uint64)
 
@@ -82,14 +86,15 @@ def _neighbour_keys(symbols: int):
                 codes, powers, sums = _reduced(letters, symbols)
                 whole = sums[:, -1:]
                 deleted = sums[:, :-1] + (whole - sums[:, 1:]) * inverse
+                deleted.sort(axis=1)
+                new = np.ones(deleted.shape, dtype=bool)
+                new[:, 1:] = deleted[:, 1:] != deleted[:, :-1]
                 replaced = whole[:, :, None] + (every - codes[:, :, None]) * powers[:-1, None]
-                inserted = (sums + (whole - sums) * np.uint64(BASE))[:, :, None] + every * powers[:, None]
-                found = np.concatenate([deleted, replaced.reshape(len(rows), -1), inserted.reshape(len(rows), -1)], axis=1)
-                found.sort(axis=1)
-                new = np.ones(found.shape, dtype=bool)
-                new[:, 1:] = found[:, 1:] != found[:, :-1]
-                word = np.repeat(ids[rows], new.sum(axis=1))
-                yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(found[new].view(np.int64))], ["id", "key"])
+                greater = every > codes[:, :, None]
+                keys = np.concatenate([whole[:, 0], deleted[new], replaced[greater]])
+                word = np.concatenate([ids[rows], np.repeat(ids[rows], new.sum(axis=1)), np.repeat(ids[rows], greater.sum(axis=(1, 2)))])
+                same = np.arange(len(keys)) < len(rows)
+                yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(keys.view(np.int64)), pa.array(same)], ["id", "key", "same"])
 
     return neighbours
 
@@ -100,10 +105,14 @@ def near_words(vocabulary: DataFrame, symbols: int = SYMBOLS) -> DataFrame:
     An edit inserts, deletes or replaces one code point. ``other`` has all columns of the other word.
     """
     words = vocabulary.select("id", "word")
-    schema = "id long, key long"
-    other = words.mapInArrow(_keys(symbols), schema).join(vocabulary.select("id", F.struct("*").alias("other")), "id").select("key", "other")
-    pairs = words.mapInArrow(_neighbour_keys(symbols), schema).join(other, "key").where(F.col("id") != F.col("other.id"))
-    return pairs.join(words, "id").where(F.levenshtein("word", "other.word", 1) == 1).select("id", "other")
+    reduced = words.mapInArrow(_keys(symbols), "id long, key long").withColumnRenamed("id", "b")
+    listed = words.mapInArrow(_neighbour_keys(symbols), "id long, key long, same boolean").withColumnRenamed("id", "a")
+    proposed = listed.join(reduced, "key").where(~F.col("same") | (F.col("a") < F.col("b"))).select("a", "b")
+    for end in ("a", "b"):
+        proposed = proposed.join(vocabulary.select(F.col("id").alias(end), F.struct("*").alias(f"{end}_word")), end)
+    near = proposed.where(F.levenshtein("a_word.word", "b_word.word", 1) == 1)
+    both = F.array(F.struct(F.col("a").alias("id"), F.col("b_word").alias("other")), F.struct(F.col("b").alias("id"), F.col("a_word").alias("other")))
+    return near.select(F.inline(both))
 
 
 def _roots(forms: DataFrame) -> DataFrame:
