@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from signalgrid.llm.quotient_filter import Layout, count_keys, decode, encode, layout, pack, permute, unpack
 from signalgrid.llm.storage import stored
-from signalgrid.llm.text_hashes import slices, utf8_bytes
+from signalgrid.llm.text_hashes import mix, slices, utf8_bytes
 from signalgrid.sources.tables import read_table
 
 UNKNOWN = "und"
@@ -30,8 +30,12 @@ BLOCK_BYTES = 1 << 22
 # Word ids are dealt out in so many groups at once.
 ID_GROUPS = 1024
 # Phrases that a task counts in one filter, and those expected in one merged part.
-FILTER_SIZE, PART_SIZE = 1 << 21, 1 << 20
+FILTER_SIZE, PART_SIZE = 1 << 20, 1 << 20
+# Bits for each frequent pair in the bitmap that rules out longer phrases, and bits in all. With more
+# pairs than that more phrases are counted in vain; counts stay exact.
+PAIR_BITS, MAX_PAIR_BITS = 16, 1 << 30
 
+SPREAD = np.uint64(0x9E3779B97F4A7C15)
 BREAK, BLANK = 1, 2
 _KIND = np.zeros(256, dtype=np.uint8)
 _KIND[[*b".,;:!?\n\x0b\x0c\r"]] = BREAK
@@ -40,7 +44,7 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
 BLOCKS = "lang string, total long, words array<string>, uses array<long>, width int, codes binary"
-PARTS = "part long, filled binary, remainders binary, counts binary, bits long"
+PARTS = "size int, part long, filled binary, remainders binary, counts binary, bits long"
 
 
 def _coded(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -68,66 +72,88 @@ def _code_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if not len(words):
                     continue
                 width = np.min_scalar_type(len(words))
-                row = {"lang": [name], "total": [int(uses.sum())], "words": [words.to_pylist()], "uses": [uses.tolist()], "width": [width.itemsize], "codes": [codes.astype(width).tobytes()]}
-                yield pa.RecordBatch.from_pydict(row, pa.schema([("lang", pa.string()), ("total", pa.int64()), ("words", pa.list_(pa.string())), ("uses", pa.list_(pa.int64())), ("width", pa.int32()), ("codes", pa.binary())]))
+                whole = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+                columns = [pa.array([name]), pa.array([int(uses.sum())]), whole(words), whole(pa.array(uses)), pa.array([width.itemsize], pa.int32()), pa.array([codes.astype(width).tobytes()])]
+                yield pa.RecordBatch.from_arrays(columns, ["lang", "total", "words", "uses", "width", "codes"])
 
 
-def _phrase_keys(ids: np.ndarray, shape: Layout, words: int) -> Iterator[np.ndarray]:
-    """Keys of all phrases of 2 to ``words`` words; ids of 0 are in none."""
-    whole = ids > 0
-    for size in range(2, words + 1):
-        if len(ids) < size:
-            return
-        whole = whole[: len(ids) - size + 1] & (ids[size - 1 :] > 0)
-        at = np.flatnonzero(whole)
-        yield pack([ids[at + i] for i in range(size)], shape)
+def _pair_slots(ids: np.ndarray) -> np.ndarray:
+    """A hash of each word and the next."""
+    return mix(ids[:-1].astype(np.uint64) * SPREAD + ids[1:].astype(np.uint64))
 
 
-def _count_phrases(shape: Layout, words: int, part_bits: int):
+def _phrase_keys(ids: np.ndarray, shapes: list[Layout], pairs: np.ndarray | None) -> Iterator[tuple[Layout, np.ndarray]]:
+    """Keys of all phrases of each layout's length whose pairs are in the bitmap ``pairs``; ids of 0 are in none."""
+    good = (ids[:-1] > 0) & (ids[1:] > 0)
+    if pairs is not None:
+        slot = _pair_slots(ids) % np.uint64(len(pairs) * 64)
+        good &= pairs[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1) == 1
+    bad = np.cumsum(np.append(0, ~good))
+    for shape in shapes:
+        inner = shape.words - 1
+        at = np.flatnonzero(bad[inner:] == bad[:-inner])
+        yield shape, pack([ids[at + i] for i in range(shape.words)], shape)
+
+
+def _count_phrases(shapes: list[Layout], part_bits: int, pairs: np.ndarray | None):
     """mapInArrow function: (width, codes, known) to parts of quotient filters.
 
     ``known`` gives the ids of the block's words that are frequent enough to be in a phrase.
     """
 
-    def rows(keys: list[np.ndarray]) -> pa.RecordBatch:
+    def rows(shape: Layout, keys: list[np.ndarray]) -> pa.RecordBatch:
         parts = encode(*count_keys(permute(np.concatenate(keys), shape)), shape, part_bits)
-        return pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*parts)], ["part", "filled", "remainders", "counts", "bits"])
+        size = pa.array([shape.words] * len(parts), pa.int32())
+        return pa.RecordBatch.from_arrays([size, *map(pa.array, zip(*parts))], ["size", "part", "filled", "remainders", "counts", "bits"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size = [], 0
+        waiting = {shape: [] for shape in shapes}
         for batch in batches:
             for i in range(batch.num_rows):
                 codes = np.frombuffer(batch["codes"][i].as_buffer(), dtype=f"u{batch['width'][i].as_py()}")
                 known = batch["known"][i].values
                 ids = np.zeros(int(codes.max()) + 1, dtype=np.int64)
                 ids[known.field("place").to_numpy()] = known.field("id").to_numpy()
-                for keys in _phrase_keys(ids[codes], shape, words):
+                for shape, keys in _phrase_keys(ids[codes], shapes, pairs):
                     for start in range(0, len(keys), FILTER_SIZE):
-                        waiting.append(keys[start : start + FILTER_SIZE])
-                        size += len(waiting[-1])
-                        if size >= FILTER_SIZE:
-                            yield rows(waiting)
-                            waiting, size = [], 0
-        if size:
-            yield rows(waiting)
+                        waiting[shape].append(keys[start : start + FILTER_SIZE])
+                        if sum(map(len, waiting[shape])) >= FILTER_SIZE:
+                            yield rows(shape, waiting[shape])
+                            waiting[shape] = []
+        for shape, keys in waiting.items():
+            if keys:
+                yield rows(shape, keys)
 
     return count
 
 
-def _merge_parts(shape: Layout, part_bits: int, min_count: int):
-    """applyInArrow function: all filters' rows of one part to (ids, a) of the frequent phrases."""
+def _merge_parts(shapes: list[Layout], part_bits: int, min_count: int):
+    """applyInArrow function: all filters' rows of one size and part to (ids, a, slot) of the frequent phrases."""
 
     def merge(table: pa.Table) -> pa.Table:
+        shape = next(s for s in shapes if s.words == table["size"][0].as_py())
         found = [decode(*(table[c][i].as_py() for c in ("part", "filled", "remainders", "counts", "bits")), shape, part_bits) for i in range(len(table))]
         keys, counts = count_keys(np.concatenate([k for k, _ in found]), np.concatenate([c for _, c in found]))
         often = counts >= min_count
         ids = unpack(permute(keys[often], shape, back=True), shape)
-        ends = np.concatenate([[0], np.cumsum((ids > 0).sum(axis=1))]).astype(np.int32)
-        return pa.table({"ids": pa.ListArray.from_arrays(pa.array(ends), pa.array(ids[ids > 0])), "a": pa.array(counts[often].astype(np.int64))})
+        ends = pa.array(np.arange(len(ids) + 1, dtype=np.int32) * shape.words)
+        slots = pa.array(_pair_slots(ids[:, :2].T)[0].view(np.int64))
+        return pa.table({"ids": pa.ListArray.from_arrays(ends, pa.array(ids.ravel())), "a": pa.array(counts[often].astype(np.int64)), "slot": slots})
 
     return merge
 
 
+def _pair_bitmap(pairs: DataFrame) -> np.ndarray:
+    """Bits at the slots of all ``pairs``, joined in Spark to whole 64-bit words."""
+    bits = min(MAX_PAIR_BITS, 1 << max(6, (PAIR_BITS * pairs.count()).bit_length()))
+    at = F.col("slot").bitwiseAND(F.lit(bits - 1))
+    one = F.expr("shiftleft(1L, cast(slot & 63 AS int))")
+    words = pairs.groupBy(F.shiftright(at, 6).alias("word")).agg(F.bit_or(one).alias("bits")).toArrow()
+    bitmap = np.zeros(bits // 64, dtype=np.int64)
+    bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return bitmap.view(np.uint64)
+
+
 def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", words: int = MAX_WORDS, min_count: int = MIN_COUNT) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Exact counts of all words and phrases with at least ``min_count`` occurrences in their language.
 
@@ -137,17 +163,27 @@ def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     texts = docs.select(F.coalesce(F.col(lang_col), F.lit(UNKNOWN)).alias("lang"), F.col(text_col).alias("text"))
     blocks = stored(texts.mapInArrow(_code_blocks, BLOCKS).withColumn("block", F.monotonically_increasing_id()), "phrase-blocks")
     totals = blocks.groupBy("lang").agg(F.sum("total").alias("n"))
-    used = blocks.select("lang", F.inline(F.arrays_zip("words", "uses"))).groupBy("lang", F.col("words").alias("word")).agg(F.sum("uses").alias("n"))
-    group = F.pmod(F.xxhash64("lang", "word"), F.lit(ID_GROUPS))
-    place = F.row_number().over(Window.partitionBy("group").orderBy("lang", "word")).cast("long") - 1
-    known = stored(used.where(F.col("n") >= min_count).withColumn("group", group).select((place * ID_GROUPS + F.col("group") + 1).alias("id"), "lang", "word", "n"), "phrase-words")
+    # The lists of all blocks are dealt out once; a group adds up its words' uses and numbers the frequent ones.
+    groups = max(ID_GROUPS, blocks.count())
+    listed = blocks.select("block", "lang", F.posexplode(F.arrays_zip("words", "uses")).alias("place", "used"))
+    listed = listed.select("block", "lang", (F.col("place") + 1).alias("place"), F.col("used.words").alias("word"), F.col("used.uses").alias("uses"))
+    group = Window.partitionBy("group")
+    often = listed.withColumn("group", F.pmod(F.xxhash64("lang", "word"), F.lit(groups))).withColumn("n", F.sum("uses").over(Window.partitionBy("group", "lang", "word")))
+    number = (F.dense_rank().over(group.orderBy("lang", "word")).cast("long") - 1) * groups + F.col("group") + 1
+    often = stored(often.where(F.col("n") >= min_count).select(number.alias("id"), "lang", "word", "n", "block", "place"), "phrase-words")
+    known = stored(often.select("id", "lang", "word", "n").distinct(), "phrase-ids")
     size = known.agg(F.max("id").alias("id"), F.sum("n").alias("n")).first()
-    shape = layout(size["id"] or 1, words)
-    part_bits = min(30, max(0, ((size["n"] or 0) * (words - 1) // PART_SIZE).bit_length()))
-    listed = blocks.select("block", "lang", F.posexplode("words").alias("place", "word")).join(known.select("lang", "word", "id"), ["lang", "word"])
-    lists = listed.groupBy("block").agg(F.collect_list(F.struct((F.col("place") + 1).alias("place"), "id")).alias("known"))
-    filters = blocks.select("block", "width", "codes").join(lists, "block").select("width", "codes", "known").mapInArrow(_count_phrases(shape, words, part_bits), PARTS)
-    return totals, known, stored(filters.groupBy("part").applyInArrow(_merge_parts(shape, part_bits, min_count), "ids array<long>, a long"), "phrases")
+    part_bits = min(30, ((size["n"] or 0) // PART_SIZE).bit_length())
+    lists = often.groupBy("block").agg(F.collect_list(F.struct("place", "id")).alias("known"))
+    ready = stored(blocks.select("block", "width", "codes").join(lists, "block").select("width", "codes", "known"), "phrase-ids-by-block")
+
+    def frequent(lengths: range, pairs: np.ndarray | None = None) -> DataFrame:
+        shapes = [layout(size["id"] or 1, length) for length in lengths]
+        filters = ready.mapInArrow(_count_phrases(shapes, part_bits, pairs), PARTS).groupBy("size", "part")
+        return stored(filters.applyInArrow(_merge_parts(shapes, part_bits, min_count), "ids array<long>, a long, slot long"), "phrases")
+
+    pairs = frequent(range(2, 3))
+    return totals, known, pairs.union(frequent(range(3, words + 1), _pair_bitmap(pairs))).select("ids", "a")
 
 
 def _exact(*factors: str | int) -> Column:

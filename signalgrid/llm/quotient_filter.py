@@ -22,28 +22,28 @@ ROUNDS = 2
 
 
 class Layout(NamedTuple):
-    """How ids are packed: ``bits`` of each id, ``per_lane`` ids in each of ``lanes``."""
+    """How phrases of ``words`` ids are packed: ``bits`` of each id, up to ``per_lane`` ids in a lane."""
 
+    words: int
     bits: int
-    lanes: int
     per_lane: int
 
     @property
-    def width(self) -> int:
-        """Bits of a lane."""
-        return self.bits * self.per_lane
+    def widths(self) -> list[int]:
+        """Bits of every lane."""
+        return [self.bits * min(self.per_lane, self.words - at) for at in range(0, self.words, self.per_lane)]
 
 
 def layout(largest_id: int, words: int) -> Layout:
-    """The layout for phrases of up to ``words`` ids of 1 to ``largest_id``; 0 stands for no word."""
-    bits = max(8, -(-40 // words), int(largest_id).bit_length())
+    """The layout for phrases of ``words`` ids, none above ``largest_id``."""
+    bits = max(-(-40 // words), int(largest_id).bit_length())
     lanes = -(-words // (64 // bits))
-    return Layout(bits, lanes, -(-words // lanes))
+    return Layout(words, bits, -(-words // lanes))
 
 
 def pack(ids: list[np.ndarray], shape: Layout) -> np.ndarray:
     """(phrases, lanes) keys from the first, second, ... id of every phrase."""
-    keys = np.zeros((len(ids[0]), shape.lanes), dtype=np.uint64)
+    keys = np.zeros((len(ids[0]), len(shape.widths)), dtype=np.uint64)
     for i, part in enumerate(ids):
         lane, place = divmod(i, shape.per_lane)
         keys[:, lane] |= part.astype(np.uint64) << np.uint64(place * shape.bits)
@@ -51,10 +51,10 @@ def pack(ids: list[np.ndarray], shape: Layout) -> np.ndarray:
 
 
 def unpack(keys: np.ndarray, shape: Layout) -> np.ndarray:
-    """(phrases, places) ids; places after the last word are 0."""
+    """(phrases, words) ids."""
     mask = (ONE << np.uint64(shape.bits)) - ONE
-    places = [keys[:, lane] >> np.uint64(place * shape.bits) & mask for lane in range(shape.lanes) for place in range(shape.per_lane)]
-    return np.stack(places, axis=1).astype(np.int64)
+    places = [divmod(i, shape.per_lane) for i in range(shape.words)]
+    return np.stack([keys[:, lane] >> np.uint64(place * shape.bits) & mask for lane, place in places], axis=1).astype(np.int64)
 
 
 def permute(keys: np.ndarray, shape: Layout, back: bool = False) -> np.ndarray:
@@ -63,13 +63,15 @@ def permute(keys: np.ndarray, shape: Layout, back: bool = False) -> np.ndarray:
     Each step adds a hash of the neighbouring lane, then multiplies by an odd number and folds the
     upper half onto the lower; every one of these can be undone.
     """
-    keys, half = keys.copy(), np.uint64((shape.width + 1) // 2)
-    mask = np.uint64((1 << shape.width) - 1)
-    factor = np.uint64((pow(ODD, -1, 1 << 64) if back else ODD) & int(mask))
-    steps = [(turn, lane) for turn in range(ROUNDS) for lane in range(shape.lanes)]
+    keys, lanes = keys.copy(), len(shape.widths)
+    odd = pow(ODD, -1, 1 << 64) if back else ODD
+    steps = [(turn, lane) for turn in range(ROUNDS) for lane in range(lanes)]
     for turn, lane in reversed(steps) if back else steps:
+        width = shape.widths[lane]
+        half, mask = np.uint64((width + 1) // 2), np.uint64((1 << width) - 1)
+        factor = np.uint64(odd & int(mask))
         x = keys[:, lane]
-        other = mix(keys[:, lane - 1] + np.uint64(turn + 1)) if shape.lanes > 1 else np.uint64(turn + 1)
+        other = mix(keys[:, lane - 1] + np.uint64(turn + 1)) if lanes > 1 else np.uint64(turn + 1)
         if back:
             x = (x ^ (x >> half)) * factor & mask
             keys[:, lane] = (x - other) & mask
@@ -106,7 +108,7 @@ def encode(keys: np.ndarray, counts: np.ndarray, shape: Layout, part_bits: int)
 
     Parts without keys are left out.
     """
-    rest_bits = shape.width - part_bits - PART_BITS
+    rest_bits = shape.widths[0] - part_bits - PART_BITS
     quotient = (keys[:, 0] >> np.uint64(rest_bits)).astype(np.int64)
     ends = np.searchsorted(quotient, np.arange(0, (1 << part_bits) + 1) << PART_BITS)
     rest = keys[:, 0] & np.uint64((1 << rest_bits) - 1)
@@ -114,7 +116,7 @@ def encode(keys: np.ndarray, counts: np.ndarray, shape: Layout, part_bits: int)
     for part in np.flatnonzero(np.diff(ends)):
         here = slice(ends[part], ends[part + 1])
         filled = np.bincount(quotient[here] - (part << PART_BITS), minlength=1 << PART_BITS).astype("<u4")
-        lanes = [_narrow(rest[here], rest_bits), *[_narrow(keys[here, lane], shape.width) for lane in range(1, shape.lanes)]]
+        lanes = [_narrow(rest[here], rest_bits), *[_narrow(keys[here, lane], width) for lane, width in enumerate(shape.widths[1:], 1)]]
         bits = int(counts[here].max()).bit_length()
         parts.append((int(part), filled.tobytes(), b"".join(lanes), _narrow(counts[here], bits), bits))
     return parts
@@ -122,12 +124,12 @@ def encode(keys: np.ndarray, counts: np.ndarray, shape: Layout, part_bits: int)
 
 def decode(part: int, filled: bytes, remainders: bytes, counts: bytes, bits: int, shape: Layout, part_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """The keys and counts of one part."""
-    rest_bits = shape.width - part_bits - PART_BITS
+    rest_bits = shape.widths[0] - part_bits - PART_BITS
     in_quotient = np.frombuffer(filled, dtype="<u4")
     quotient = np.repeat(np.arange(len(in_quotient), dtype=np.uint64) + np.uint64(part << PART_BITS), in_quotient)
-    keys = np.empty((len(quotient), shape.lanes), dtype=np.uint64)
+    keys = np.empty((len(quotient), len(shape.widths)), dtype=np.uint64)
     at = 0
-    for lane, width in enumerate([rest_bits, *[shape.width] * (shape.lanes - 1)]):
+    for lane, width in enumerate([rest_bits, *shape.widths[1:]]):
         size = -(-width // 8) * len(quotient)
         keys[:, lane] = _wide(remainders[at : at + size], width)
         at += size

@@ -13,17 +13,17 @@ from signalgrid.llm import collocations as phrases
 from signalgrid.llm.quotient_filter import count_keys, decode, encode, layout, pack, permute, unpack
 
 
-@pytest.mark.parametrize("largest", [3, 5_000, 60_000, 1 << 33, 1 << 60])
-def test_filters_lose_nothing(largest):
+@pytest.mark.parametrize("words", [2, 4, 5])
+@pytest.mark.parametrize("largest", [3, 60_000, 1 << 33, 1 << 60])
+def test_filters_lose_nothing(largest, words):
     rng = np.random.default_rng(1)
-    ids = [rng.integers(1, largest + 1, 5000) for _ in range(5)]
-    ids[4][::2] = 0
-    shape = layout(largest, 5)
+    ids = [rng.integers(1, largest + 1, 5000) for _ in range(words)]
+    shape = layout(largest, words)
     keys, counts = count_keys(permute(pack(ids, shape), shape))
     parts = [decode(*row, shape, 4) for row in encode(keys, counts * np.uint64(300), shape, 4)]
     keys, counts = map(np.concatenate, zip(*parts))
     found = Counter()
-    for phrase, n in zip(unpack(permute(keys, shape, back=True), shape)[:, :5].tolist(), counts.tolist()):
+    for phrase, n in zip(unpack(permute(keys, shape, back=True), shape).tolist(), counts.tolist()):
         found[tuple(phrase)] += n
     assert found == {phrase: 300 * n for phrase, n in Counter(zip(*map(np.ndarray.tolist, ids))).items()}
 
