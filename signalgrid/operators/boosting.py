@@ -35,7 +35,7 @@ class Settings(NamedTuple):
     depth: int
     row_share: float = 1.0
     feature_share: float = 1.0
-    penalty: float = 1.0  # added to a leaf's curvature, which shrinks its value
+    penalty: float = 0.0  # added to a leaf's curvature, which shrinks its value
     min_gain: float = 0.0  # a split must raise the sum of g² / (h + penalty) by this much
     min_curvature: float = 1.0  # least sum of curvature on each side of a split
 
@@ -165,6 +165,47 @@ def _binner(bounds: np.ndarray):
     return to_bins
 
 
+def class_shares(margins: str, settings: Settings) -> Column:
+    """Probability of each class from an array of margins; no and yes if there is one margin."""
+    margin = F.col(margins)
+    if settings.classes == 1:
+        yes = F.lit(1.0) / (F.lit(1.0) + F.exp(-margin[0]))
+        return F.array(1 - yes, yes)
+    powers = F.transform(margin, lambda m: F.exp(m - F.array_max(margin)))
+    total = F.aggregate(powers, F.lit(0.0), lambda a, b: a + b)
+    return F.transform(powers, lambda p: p / total)
+
+
+def saved_scores(rows: DataFrame, trees: DataFrame, settings: Settings) -> DataFrame:
+    """``rows`` with ``probs`` by the saved table of ``Boosting.trees``.
+
+    ``rows`` has features and, where there are several models, the group's number in grp.
+    """
+    nodes = trees.toArrow().to_pydict()
+    groups = max(nodes["grp"], default=0) + 1
+    at = tuple(np.array(nodes[c], dtype=np.int64) for c in ("round", "grp", "class", "node"))
+    shape = (max(nodes["round"], default=0) + 1, groups, settings.classes, 2 << settings.depth)
+    feature, cut, value = np.full(shape, -1, np.int32), np.zeros(shape), np.zeros(shape)
+    feature[at] = [-1 if f is None else f for f in nodes["feature"]]
+    cut[at] = [0.0 if t is None else t for t in nodes["threshold"]]
+    value[at] = [0.0 if v is None else v for v in nodes["value"]]
+    models = [Tree(*x) for x in zip(feature, cut, value)][1:]
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                values = batch["features"].flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+                margins = np.zeros((len(values), settings.classes))
+                for margins in _add_trees(margins, models, batch["grp"].to_numpy(), values, settings.depth):
+                    pass
+                ends = pa.array(np.arange(len(values) + 1, dtype=np.int32) * settings.classes)
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(ends, pa.array(margins.ravel()))], [*batch.schema.names, "margins"])
+
+    numbered = rows if "grp" in rows.columns else rows.withColumn("grp", F.lit(0))
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in numbered.schema) + ", margins array<double>"
+    return numbered.mapInArrow(score, schema).withColumn("probs", class_shares("margins", settings)).select(*rows.columns, "probs")
+
+
 class Boosting:
     """Trees fitted so far for every group of ``rows``, and the rows with their margins.
 
@@ -181,6 +222,7 @@ class Boosting:
 
     def __init__(self, rows: DataFrame, keys: list[str], settings: Settings, store: Callable[[DataFrame, str], DataFrame], group: str | None = None):
         self.settings, self.store, self.keys, self.rounds = settings, store, keys, 0
+        self.names = list(dict.fromkeys([*keys, "split", "class"]))
         # One row per model, which is what the driver holds in any case.
         self.groups = [r[0] for r in rows.select(group).distinct().orderBy(group).collect()] if group else [None]
         spark = rows.sparkSession
@@ -199,7 +241,7 @@ class Boosting:
             named = rows.join(numbers, group)
         start = F.array_repeat(F.lit(0.0), settings.classes).alias("margins")
         draws = F.col("draws") if "draws" in rows.columns else F.array(F.xxhash64(*keys)).alias("draws")
-        plain = named.select(*keys, "split", "class", "grp", draws, start, "features")
+        plain = named.select(*self.names, "grp", draws, start, "features")
         schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in plain.schema[:-1]) + ", bins binary"
         spread = plain.mapInArrow(_binner(self.bounds), schema).repartition(spark.sparkContext.defaultParallelism, *keys)
         self.rows = store(spread.sortWithinPartitions("grp", *keys), "rows_0")
@@ -285,13 +327,12 @@ class Boosting:
         return self._each_round("steps").select(*self.keys, "round", F.col("value").alias("margin"))
 
     def scores(self) -> DataFrame:
-        """Keys, split and class of every row with ``probs``, the probability of each class."""
-        margin = F.col("margins")
-        powers = F.transform(margin, lambda m: F.exp(m - F.array_max(margin)))
-        total = F.aggregate(powers, F.lit(0.0), lambda a, b: a + b)
-        yes = F.lit(1.0) / (F.lit(1.0) + F.exp(-margin[0]))
-        probs: Column = F.array(1 - yes, yes) if self.settings.classes == 1 else F.transform(powers, lambda p: p / total)
-        return self.rows.select(*self.keys, "split", "class", probs.alias("probs"))
+        """(keys, split, class, probs): the probability of each class, in a row for each that a stored row stands for."""
+        return self.rows.select(*self.names, class_shares("margins", self.settings).alias("probs"), F.explode("draws").alias("draw")).drop("draw")
+
+    def group_names(self) -> DataFrame:
+        """(grp, name): the value of the group column behind each group's number."""
+        return self.rows.sparkSession.createDataFrame([(i, None if g is None else str(g)) for i, g in enumerate(self.groups)], "grp int, name string")
 
     def trees(self, rounds: int | None = None) -> DataFrame:
         """One row per node of the first ``rounds`` rounds, with the group's number.

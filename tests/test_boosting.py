@@ -9,7 +9,9 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from signalgrid.operators.boosting import Boosting, Settings
+from signalgrid.operators.boosting import Boosting, Settings, saved_scores
+from signalgrid.plans import boosted
+from signalgrid.plans.common import Run
 from signalgrid.sources.files import save_stage
 
 ALL = Settings(classes=3, rate=0.3, depth=3)
@@ -136,3 +138,57 @@ def test_odd_rows(spark, store):
     empty = Boosting(rows.limit(0), ["ticker", "hour"], ALL, store, "ticker")
     empty.fit(1)
     assert empty.trees().count() == empty.scores().count() == 0
+
+
+def test_saved_trees_score_like_the_model(spark, store):
+    rows = made_up(spark)
+    model = Boosting(rows, ["ticker", "hour"], ALL, store, "ticker")
+    model.fit(3)
+    numbered = rows.join(model.group_names().withColumnRenamed("name", "ticker"), "ticker")
+    found = {(r["ticker"], r["hour"]): r["probs"] for r in saved_scores(numbered, store(model.trees(), "saved"), ALL).collect()}
+    for r in model.scores().collect():
+        assert r["probs"] == pytest.approx(found[r["ticker"], r["hour"]])
+
+
+def test_instruments_get_their_own_models(spark):
+    # The third ticker is made up to never move in its training hours.
+    rows = made_up(spark, ("a", "b", "c")).withColumn("class", F.when((F.col("ticker") == "c") & (F.col("split") == "train"), 0).otherwise(F.col("class")))
+    run = Run(spark, "", "own_models")
+    scored = boosted.per_instrument_scores(run, rows, ALL, rounds=3).collect()
+    assert len(scored) == rows.count()
+    assert {(r["p_steady"], r["p_up"], r["prediction"]) for r in scored if r["ticker"] == "c"} == {(1.0, 0.0, 0)}
+    right = [r["prediction"] == r["class"] for r in scored if r["ticker"] != "c"]
+    assert sum(right) > 0.85 * len(right)
+    assert all(abs(r["p_steady"] + r["p_up"] + r["p_down"] - 1) < 1e-9 for r in scored)
+    assert {r["ticker"] for r in spark.read.parquet(run.path("movement_models")).select("ticker").distinct().collect()} == {"a", "b", "c"}
+
+
+def test_error_curve_stops_after_its_best_round(spark, monkeypatch):
+    monkeypatch.setattr(boosted, "BATCH", 4)
+    run = Run(spark, "", "curve")
+    curve = boosted.error_curve(run, made_up(spark, ("a",)), ALL, patience=3, max_rounds=12).collect()
+    last, best = max(r["round"] for r in curve), {r["round"] for r in curve if r["is_best"]}
+    assert len(best) == 1 and (last - min(best) == 3 or last == 12)
+    assert {(r["split"], r["rows"]) for r in curve} == {("train", 340), ("test", 60)}
+    model = spark.read.parquet(run.path("movement_model"))
+    scored = saved_scores(made_up(spark, ("a",)), model, ALL).select("split", "class", F.expr("array_position(probs, array_max(probs)) - 1").alias("guess"))
+    wrong = {r["split"]: r["n"] for r in scored.groupBy("split").agg(F.count_if(F.col("guess") != F.col("class")).alias("n")).collect()}
+    assert wrong == {r["split"]: r["errors"] for r in curve if r["is_best"]}
+
+
+def test_penalties_prune_trees_and_are_reported(spark):
+    run = Run(spark, "", "penalties")
+    movements = made_up(spark, ("a",), 600)
+    labels = movements.select("ticker", "hour", "split", F.least("class", F.lit(1)).alias("label"))
+    labels = labels.union(labels.withColumn("ticker", F.lit("z")))
+    events = boosted.event_rows(labels, movements.select("hour", "features"))
+    assert events.count() == 600 and events.selectExpr("sum(size(draws))").first()[0] == 1200
+    every = {"row_share": 1.0, "feature_share": 1.0}
+    found = boosted.penalized_trees(run, events, movements, boosted.EVENT._replace(**every), boosted.MOVEMENT._replace(**every), rounds=2).collect()
+    roots = {(r["model"], r["class"], r["round"]): r["rows"] for r in found if r["node"] == 1}
+    assert roots == {("event", 1, r): 1020 for r in (1, 2)} | {("movement", k, r): 510 for k in range(3) for r in (1, 2)}
+    plain = spark.read.parquet(run.path("movement_plain_model")).count()
+    assert len([r for r in found if r["model"] == "movement"]) < plain
+    report = spark.read.parquet(run.path("penalty_report")).collect()
+    assert {(r["model"], r["penalized"], r["split"]) for r in report} == {(m, p, s) for m in ("event", "movement") for p in (True, False) for s in ("train", "test")}
+    assert all(0.5 <= r["auc"] <= 1 and 0 <= r["accuracy"] <= 1 for r in report)
