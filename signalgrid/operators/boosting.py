@@ -40,6 +40,13 @@ class Settings(NamedTuple):
     min_curvature: float = 1.0  # least sum of curvature on each side of a split
 
 
+# The event model says whether a move follows; the movement model says which of three.
+EVENT = Settings(classes=1, rate=0.05, depth=5, row_share=0.25, feature_share=0.25)
+MOVEMENT = Settings(classes=3, rate=0.01, depth=8, row_share=0.25, feature_share=0.25)
+# Rounds between two stored sets of margins.
+BATCH = 10
+
+
 class Tree(NamedTuple):
     """One round: feature, bin and value by group, class and node. Node n splits into 2n and 2n + 1."""
 
@@ -176,6 +183,11 @@ def class_shares(margins: str, settings: Settings) -> Column:
     return F.transform(powers, lambda p: p / total)
 
 
+def split_counts(trees: DataFrame) -> DataFrame:
+    """(index, splits): how many nodes split on each feature."""
+    return trees.where("feature IS NOT NULL").groupBy(F.col("feature").alias("index")).agg(F.count(F.lit(1)).alias("splits"))
+
+
 def saved_scores(rows: DataFrame, trees: DataFrame, settings: Settings) -> DataFrame:
     """``rows`` with ``probs`` by the saved table of ``Boosting.trees``.
 
@@ -210,23 +222,25 @@ class Boosting:
     """Trees fitted so far for every group of ``rows``, and the rows with their margins.
 
     ``rows`` has the columns of ``keys``, which name a row, and split, class and features (an
-    array). Trees are fitted on the rows whose split is 'train'. With ``group`` each of its values
+    array). Trees are fitted on the rows that ``fitted`` selects, by default those whose split is
+    'train'. With ``group`` each of its values
     gets its own model; else there is one. ``store`` writes a table under a name and reads it back.
     A row may stand for several with the same class and features: its column draws then holds a
     hash of each of them, and every one is drawn and counted by itself.
 
     - Rows with a null class take no part in training but are scored.
+    - A group of several possible classes that saw only one gives it probability 1.
     - An empty table has no groups and no trees.
     - Repeated fits give the same trees: rows are drawn by a hash of their keys.
     """
 
-    def __init__(self, rows: DataFrame, keys: list[str], settings: Settings, store: Callable[[DataFrame, str], DataFrame], group: str | None = None):
+    def __init__(self, rows: DataFrame, keys: list[str], settings: Settings, store: Callable[[DataFrame, str], DataFrame], group: str | None = None, fitted: Column | None = None):
         self.settings, self.store, self.keys, self.rounds = settings, store, keys, 0
         self.names = list(dict.fromkeys([*keys, "split", "class"]))
         # One row per model, which is what the driver holds in any case.
         self.groups = [r[0] for r in rows.select(group).distinct().orderBy(group).collect()] if group else [None]
         spark = rows.sparkSession
-        train = (F.col("split") == "train") & F.col("class").isNotNull()
+        train = F.coalesce((F.col("split") == "train") if fitted is None else fitted, F.lit(False)) & F.col("class").isNotNull()
         sample = rows.where(train).orderBy(F.xxhash64(*keys), *keys).limit(BOUND_ROWS).select("features").toArrow()["features"]
         values = sample.combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(sample), -1) if len(sample) else np.zeros((1, 0))
         steps = np.arange(1, BINS) / BINS
@@ -241,7 +255,9 @@ class Boosting:
             named = rows.join(numbers, group)
         start = F.array_repeat(F.lit(0.0), settings.classes).alias("margins")
         draws = F.col("draws") if "draws" in rows.columns else F.array(F.xxhash64(*keys)).alias("draws")
-        plain = named.select(*self.names, "grp", draws, start, "features")
+        classes = named.where(train).groupBy("grp").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low = high").collect()
+        self.only = {r["grp"]: r["low"] for r in classes} if settings.classes > 1 else {}
+        plain = named.select(*self.names, train.alias("fit"), "grp", draws, start, "features")
         schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in plain.schema[:-1]) + ", bins binary"
         spread = plain.mapInArrow(_binner(self.bounds), schema).repartition(spark.sparkContext.defaultParallelism, *keys)
         self.rows = store(spread.sortWithinPartitions("grp", *keys), "rows_0")
@@ -254,7 +270,7 @@ class Boosting:
         yes-or-no target, the margin.
         """
         s, trees = self.settings, []
-        train = self.rows.where("split = 'train' AND class IS NOT NULL").select("grp", "class", "draws", "margins", "bins")
+        train = self.rows.where("fit").select("grp", "class", "draws", "margins", "bins")
         train = train.persist(StorageLevel.MEMORY_AND_DISK)
         for _ in range(rounds):
             trees.append(self._grow(train, trees))
@@ -262,6 +278,12 @@ class Boosting:
         train.unpersist()
         self.rows = self.store(self._scored(trees), f"rows_{self.rounds}")
 
+    def fit_to(self, rounds: int) -> Boosting:
+        """Fits up to ``rounds`` rounds in all, storing margins every BATCH rounds."""
+        while self.rounds < rounds:
+            self.fit(min(BATCH, rounds - self.rounds))
+        return self
+
     def _grow(self, train: DataFrame, since: list[Tree]) -> Tree:
         s, turn = self.settings, self.rounds
         shape = (len(self.groups), s.classes, 2 << s.depth)
@@ -323,12 +345,17 @@ class Boosting:
         return self._each_round("predicted").groupBy("round", "split").agg(F.sum(count).alias("rows"), wrong)
 
     def steps(self) -> DataFrame:
-        """(keys, round, margin) of a yes-or-no target after each round that the last fit added."""
-        return self._each_round("steps").select(*self.keys, "round", F.col("value").alias("margin"))
+        """(split, class, rows, round, margin) of a yes-or-no target after each round that the last fit added."""
+        return self._each_round("steps").select("split", "class", F.size("draws").alias("rows"), "round", F.col("value").alias("margin"))
 
     def scores(self) -> DataFrame:
         """(keys, split, class, probs): the probability of each class, in a row for each that a stored row stands for."""
-        return self.rows.select(*self.names, class_shares("margins", self.settings).alias("probs"), F.explode("draws").alias("draw")).drop("draw")
+        probs, rows = class_shares("margins", self.settings), self.rows
+        if self.only:
+            rows = rows.join(rows.sparkSession.createDataFrame(list(self.only.items()), "grp int, only int"), "grp", "left")
+            sure = F.transform(F.sequence(F.lit(0), F.lit(self.settings.classes - 1)), lambda k: (k == F.col("only")).cast("double"))
+            probs = F.when(F.col("only").isNotNull(), sure).otherwise(probs)
+        return rows.select(*self.names, probs.alias("probs"), F.explode("draws").alias("draw")).drop("draw")
 
     def group_names(self) -> DataFrame:
         """(grp, name): the value of the group column behind each group's number."""

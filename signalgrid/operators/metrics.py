@@ -105,7 +105,12 @@ def roc_auc(df: DataFrame, target: str, score: str, by: list[str]) -> DataFrame:
     Equal to the chance that a random positive scores above a random negative, ties counting
     one half. NULL when a group lacks positives or negatives.
     """
-    return _trapezoid(cumulative_from_top(score_counts(df, by, target, score), by), by)
+    return roc_auc_of_counts(score_counts(df, by, target, score), by)
+
+
+def roc_auc_of_counts(counts: DataFrame, by: list[str]) -> DataFrame:
+    """``roc_auc`` from the positives (pos) and negatives (neg) of each group and distinct score."""
+    return _trapezoid(cumulative_from_top(counts, by), by)
 
 
 def binned_roc_auc(df: DataFrame, target: str, score: str, by: list[str], buckets: int = BINNED_BUCKETS) -> DataFrame:

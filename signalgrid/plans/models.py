@@ -2,42 +2,14 @@
 
 from __future__ import annotations
 
-from functools import partial
-
-from pyspark import StorageLevel
-from pyspark.ml.classification import GBTClassificationModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalgrid.functions.values import event_target, movement_class
+from signalgrid.functions.values import argmax_class, event_target, movement_class
 from signalgrid.operators import metrics
+from signalgrid.operators.boosting import BATCH, EVENT, MOVEMENT, Boosting, Settings, saved_scores, split_counts
 from signalgrid.operators.features import movement_feature_names
-from signalgrid.operators.models import (
-    CLASSES,
-    EVENT_PARAMS,
-    FEATURES_VEC,
-    FIRST_CAP,
-    MAX_ROUNDS,
-    MOVEMENT_FIRST_CAP,
-    MOVEMENT_MAX_ROUNDS,
-    MOVEMENT_PARAMS,
-    MOVEMENT_PATIENCE,
-    PATIENCE,
-    SCORING_ROUNDS,
-    best_round,
-    class_probabilities,
-    Trees,
-    fit_binary,
-    fit_together,
-    load_model,
-    round_errors,
-    save_model,
-    split_counts,
-    stop_round,
-    training_order,
-    with_vectors,
-)
+from signalgrid.operators.models import MAX_ROUNDS, PATIENCE, SCORING_ROUNDS, best_round, stop_round
 from signalgrid.operators.prices import GRID_END
 from signalgrid.operators.timeseries import chronological_split
 from signalgrid.plans import interest
@@ -47,90 +19,80 @@ from signalgrid.plans.features import event_labels, event_lags, movement_design
 SPLIT = ["split"]
 MOVEMENT_START = "2025-04-01 00:00:00"
 TOP_FEATURES = 50
-# One group an hour is drawn on average when a quarter of the rows are.
-TICKER_GROUPS = 4
 CLASS_NAMES = ("p_steady", "p_up", "p_down")
 
 
+def event_targets(labels: DataFrame) -> DataFrame:
+    """(ticker, hour, split, target): whether each ticker moves in the next hour."""
+    return labels.select("ticker", "hour", "split", event_target("label").alias("target"))
+
+
+def event_rows(targets: DataFrame, lags: DataFrame) -> DataFrame:
+    """Split, class and lagged keyword counts per hour, each row standing for all tickers alike.
+
+    All tickers see the same news, so those with the same target at an hour differ in nothing; a
+    row keeps one hash for each of them.
+    """
+    alike = targets.groupBy("hour", "split", F.col("target").alias("class")).agg(F.array_sort(F.collect_list(F.xxhash64("ticker", "hour"))).alias("draws"))
+    return alike.join(lags, "hour")
+
+
 class EventModel:
     """The event model of one run: targets per ticker and hour, the lags of each hour, and the fitted trees.
 
-    All tickers see the same news, so an hour's lags are stored and scored once. For training, the
-    tickers are spread over TICKER_GROUPS groups, and those of one group, hour and target are one
-    row that weighs as much as all of them. Row subsampling draws from these rows. The cost of a
-    fit so stops growing with the number of tickers.
+    All tickers see the same news, so an hour's lags are stored, trained on and scored once, while
+    every ticker's row is drawn and counted by itself.
     """
 
-    def __init__(self, run: Run, labels: DataFrame, lags: DataFrame, params: dict = EVENT_PARAMS, name: str = "event"):
+    def __init__(self, run: Run, labels: DataFrame, lags: DataFrame, settings: Settings = EVENT, name: str = "event"):
         """``labels`` has ticker, hour, split and label; ``lags`` has hour and features."""
-        rows = labels.select("ticker", "hour", "split", event_target("label").alias("target"))
         self.run = run
         self.name = name
-        self.rows = run.save(rows, f"{name}_rows")
+        self.rows = run.save(event_targets(labels), f"{name}_rows")
         self.lags = run.save(lags, f"{name}_lags")
-        self.params = params
+        self.settings = settings
 
-    def _training_rows(self) -> DataFrame:
-        group = F.pmod(F.xxhash64("ticker"), F.lit(TICKER_GROUPS)).alias("group")
-        groups = self.rows.where("split = 'train'").groupBy("hour", "target", group).agg(F.count(F.lit(1)).cast("double").alias("weight"))
-        rows = training_order(groups.join(self.lags, "hour"), ["hour", "target", "group"])
-        return with_vectors(rows).select(FEATURES_VEC, "target", "weight")
+    def _boosting(self) -> Boosting:
+        return Boosting(event_rows(self.rows, self.lags), ["hour"], self.settings, lambda df, table: self.run.save(df, f"{self.name}_fit_{table}"))
 
     def fit(self, rounds: int = SCORING_ROUNDS) -> None:
         """Fits and saves just ``rounds`` rounds."""
-        train = self._training_rows().persist(StorageLevel.MEMORY_AND_DISK)
-        self._keep(fit_binary(train, "target", self.params, rounds, weight="weight"))
-        train.unpersist()
+        self._keep(self._boosting().fit_to(rounds), rounds)
 
-    def _keep(self, model: GBTClassificationModel) -> None:
-        self.model, self.trees = model, save_model(self.run.spark, model, self.run.path(f"{self.name}_model"))
+    def _keep(self, model: Boosting, rounds: int) -> None:
+        self.path = self.run.path(f"{self.name}_model")
+        self.trees = self.run.save(model.trees(rounds), f"{self.name}_model")
 
-    def train(self, patience: int = PATIENCE, max_rounds: int = MAX_ROUNDS, first_cap: int = FIRST_CAP) -> None:
+    def train(self, patience: int = PATIENCE, max_rounds: int = MAX_ROUNDS) -> None:
         """Fits up to ``max_rounds`` rounds, stopping ``patience`` rounds after the best test AUC.
 
-        Boosting rounds are fitted in growing batches; every prefix of a longer fit equals the
-        shorter fit, so the curve and the stopping round are those of one long fit. The model
-        that is saved has just the rounds that score.
+        The model that is saved has just the rounds that score. No round is fitted twice.
         """
-        train = self._training_rows().persist(StorageLevel.MEMORY_AND_DISK)
-        cap = min(first_cap, max_rounds)
-        while True:
-            model = fit_binary(train, "target", self.params, cap, weight="weight")
-            trees = save_model(self.run.spark, model, self.run.path(f"{self.name}_fit_{cap}"))
-            curve = self._round_aucs(trees).collect()
+        model, curve, stop = self._boosting(), [], None
+        while stop is None and model.rounds < max_rounds:
+            model.fit(min(BATCH, max_rounds - model.rounds))
+            curve += self._round_aucs(model).collect()
             test = {r["round"]: r["auc"] for r in curve if r["split"] == "test"}
-            stop = stop_round([test.get(r) for r in range(1, trees.rounds + 1)], patience)
-            if stop is not None or cap >= max_rounds:
-                break
-            cap = min(max_rounds, cap * 2)
-        self.stop = stop or trees.rounds
-        scoring = min(SCORING_ROUNDS, self.stop)
-        if scoring < trees.rounds:
-            model = fit_binary(train, "target", self.params, scoring, weight="weight")
-        self._keep(model)
-        train.unpersist()
-        test_auc = [test.get(r) for r in range(1, self.stop + 1)]
-        self.best = best_round(test_auc)
+            test_auc = [test.get(r) for r in range(1, model.rounds + 1)]
+            stop = stop_round(test_auc, patience)
+        self.stop = stop or model.rounds
+        self._keep(model, min(SCORING_ROUNDS, self.stop))
+        self.best = best_round(test_auc[: self.stop])
         self.curve = [r for r in curve if r["round"] <= self.stop]
 
-    def _round_aucs(self, trees: Trees) -> DataFrame:
-        margins = self.lags.select("hour", trees.margins(F.col("features")).alias("_all"))
-        per_round = (
-            self.rows.join(margins, "hour")
-            .select("split", "target", F.posexplode("_all").alias("_r", "_m"))
-            .withColumn("round", (F.col("_r") + 1).cast("int"))
-        )
-        return metrics.roc_auc(per_round, "target", "_m", ["round", "split"]).select("round", "split", "auc")
+    def _round_aucs(self, model: Boosting) -> DataFrame:
+        count = lambda target: F.sum(F.when(F.col("class") == target, F.col("rows")).otherwise(0).cast("long"))
+        counts = model.steps().groupBy("round", "split", F.col("margin").alias("score")).agg(count(1).alias("pos"), count(0).alias("neg"))
+        return metrics.roc_auc_of_counts(counts, ["round", "split"]).select("round", "split", "auc")
 
     def load(self, path: str) -> None:
         """Scores with a model saved by an earlier run instead of training one."""
-        self.model = load_model(path)
-        self.trees = Trees(self.run.spark, path, self.model.treeWeights)
+        self.path, self.trees = path, self.run.spark.read.parquet(path)
 
     def scored(self) -> DataFrame:
         """Every row with the probability of a move."""
-        judged = self.model.transform(with_vectors(self.lags))
-        chances = judged.select("hour", vector_to_array("probability").getItem(1).alias("event_probability"))
+        judged = saved_scores(self.lags, self.trees, self.settings)
+        chances = judged.select("hour", F.col("probs")[1].alias("event_probability"))
         return self.rows.join(chances, "hour").select("ticker", "hour", "split", "target", "event_probability")
 
     def curve_frame(self) -> DataFrame:
@@ -180,10 +142,10 @@ def stack_event_score(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 class MovementModel:
-    """Three one-against-rest boosted-tree models over the movement matrix of one run."""
+    """A three-class boosted-tree model over the movement matrix of one run."""
 
     def __init__(
-        self, run: Run, design: DataFrame, params: dict = MOVEMENT_PARAMS, name: str = "movement", fit_ticker: str | None = None
+        self, run: Run, design: DataFrame, settings: Settings = MOVEMENT, name: str = "movement", fit_ticker: str | None = None
     ):
         """``design`` has ticker, hour, label and features; without a ``split``, the last hours are test.
 
@@ -195,71 +157,25 @@ class MovementModel:
         self.run = run
         self.name = name
         self.rows = run.save(rows, f"{name}_rows")
-        self.params = params
+        self.settings = settings
         own = F.lit(True) if fit_ticker is None else F.col("ticker") == fit_ticker
-        self.fit_rows = self.rows.where((F.col("split") == "train") & own)
-
-    def train(self, rounds: int = SCORING_ROUNDS, name: str | None = None) -> None:
-        """Fits one model per class and saves it under ``name`` and the class."""
-        spark, name = self.run.spark, name or f"{self.name}_model"
-        rows = training_order(self.fit_rows, ["ticker", "hour"])
-        train = with_vectors(rows).select(FEATURES_VEC, "class").persist(StorageLevel.MEMORY_AND_DISK)
-        present = {r["class"]: r["n"] for r in train.groupBy("class").agg(F.count(F.lit(1)).alias("n")).collect()}
-
-        def fit(k: int) -> tuple:
-            if not present.get(k) or len(present) == 1:
-                return (1.0, float("inf")) if present.get(k) else (0.0, float("-inf"))
-            labelled = train.select(FEATURES_VEC, (F.col("class") == k).cast("double").alias("_y"))
-            model = fit_binary(labelled, "_y", self.params, rounds)
-            return model, save_model(spark, model, self.run.path(f"{name}_{k}"))
-
-        fitted = fit_together(spark, [partial(fit, k) for k in range(CLASSES)])
-        self.models, self.trees = map(list, zip(*fitted))
-        train.unpersist()
-
-    def train_to_best(self, patience: int = MOVEMENT_PATIENCE, max_rounds: int = MOVEMENT_MAX_ROUNDS, first_cap: int = MOVEMENT_FIRST_CAP) -> DataFrame:
-        """Fits the rounds with the fewest test errors; returns the errors after each round tried.
-
-        Training stops ``patience`` rounds after the best one. Rounds are fitted in growing
-        batches, as for the event model.
-        """
-        cap = min(first_cap, max_rounds)
-        while True:
-            self.train(cap, f"movement_fit_{cap}")
-            counts = self.rows.select("split", "class", "features").mapInArrow(
-                round_errors(self.trees, cap), "split string, round int, rows long, errors long"
-            )
-            curve = counts.groupBy("round", "split").agg(F.sum("rows").alias("rows"), F.sum("errors").alias("errors")).collect()
-            test = {r["round"]: -r["errors"] for r in curve if r["split"] == "test"}
-            score = [test.get(r) for r in range(1, cap + 1)]
-            stop = stop_round(score, patience)
-            if stop is not None or cap >= max_rounds:
-                break
-            cap = min(max_rounds, cap * 2)
-        stop = stop or cap
-        best = best_round(score[:stop])
-        self.train(best)
-        rows = [(r["round"], r["split"], r["rows"], r["errors"], r["errors"] / r["rows"], r["round"] == best) for r in curve if r["round"] <= stop]
-        return self.run.spark.createDataFrame(rows, "round int, split string, rows long, errors long, error double, is_best boolean")
+        self.fitted = (F.col("split") == "train") & own
+        self.fit_rows = self.rows.where(self.fitted)
+
+    def train(self, rounds: int = SCORING_ROUNDS) -> None:
+        """Fits and saves the model."""
+        store = lambda df, table: self.run.save(df, f"{self.name}_fit_{table}")
+        self.model = Boosting(self.rows, ["ticker", "hour"], self.settings, store, fitted=self.fitted).fit_to(rounds)
+        self.trees = self.run.save(self.model.trees(), f"{self.name}_model")
 
     def scored(self) -> DataFrame:
-        probs = class_probabilities(with_vectors(self.rows), self.models)
-        return probs.select(
-            "ticker",
-            "hour",
-            "split",
-            "class",
-            *[F.col("probs").getItem(k).alias(CLASS_NAMES[k]) for k in range(CLASSES)],
-            "prediction",
-            "probs",
-        )
+        shares = [F.col("probs")[k].alias(name) for k, name in enumerate(CLASS_NAMES)]
+        return self.model.scores().select("ticker", "hour", "split", "class", *shares, argmax_class("probs").alias("prediction"), "probs")
 
     def importance(self, names: list[str]) -> DataFrame:
-        """Splits per named feature over all trees of the three models."""
-        spark = self.run.spark
-        counts = split_counts([t.path for t in self.trees if isinstance(t, Trees)], spark)
-        named = spark.createDataFrame(list(enumerate(names)), "index int, feature string")
-        return counts.join(F.broadcast(named), "index").select("feature", F.col("splits").cast("bigint"))
+        """Splits per named feature over all trees of the model."""
+        named = self.run.spark.createDataFrame(list(enumerate(names)), "index int, feature string")
+        return split_counts(self.trees).join(named, "index").select("feature", F.col("splits").cast("bigint"))
 
 
 def series_names(run: Run) -> list[tuple[str, str]]:
@@ -291,15 +207,6 @@ def predict_movement(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return scored.drop("probs")
 
 
-def movement_validation_curve(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Train and test error rate of the movement model after each round, up to early stopping.
-
-    Saves the model of the best round.
-    """
-    run = Run(spark, data_dir, "movement_validation_curve", out_dir)
-    return run.save(MovementModel(run, movement_design(run)).train_to_best(), "movement_validation_curve")
-
-
 def feature_importance(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Splits per lagged signal over all trees of the fitted movement model."""
     run = Run(spark, data_dir, "feature_importance", out_dir)

@@ -2,7 +2,7 @@
 
 Per micro-batch: the new distinct (hour, keyword, article) rows update the hourly counts sink;
 every grid hour within the next 24 hours of a changed hour is due; its lag vector is rebuilt from
-the counts and every instrument is scored with the saved event model's first rounds. The scores
+the counts and every instrument is scored with the saved event model. The scores
 sink holds one row per instrument, hour and micro-batch; the latest is current.
 """
 
@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from signalgrid.functions.time import hour_literal
 from signalgrid.operators import news
+from signalgrid.operators.boosting import EVENT, saved_scores
 from signalgrid.operators.features import LAGS, dense_vectors, shared_lags
-from signalgrid.operators.models import SCORING_ROUNDS, Trees, load_model, probability
 from signalgrid.streaming.news import keyword_counts_result, on_time_articles, read_article_stream
 from signalgrid.streaming.sinks import batch_writer, latest_per_key, read_batches, run_available
 
@@ -31,10 +31,9 @@ def event_scores(
     checkpoint: str,
     start: str,
     end: str,
-    rounds: int = SCORING_ROUNDS,
 ) -> None:
     """Processes the article files available under ``source`` and scores the hours they affect."""
-    trees = Trees(spark, model_path, load_model(model_path).treeWeights)
+    trees = spark.read.parquet(model_path)
     width = keywords.count()
     positions = keywords.select("keyword", "position")
     counts_sink, scores_sink = os.path.join(sink, "counts"), os.path.join(sink, "scores")
@@ -62,10 +61,9 @@ def event_scores(
         if span["lo"] is None:
             return
         hours = F.sequence(F.lit(span["lo"]).cast("timestamp"), F.lit(span["hi"]).cast("timestamp"), F.expr("INTERVAL 1 HOUR"))
-        per_ticker = tickers.select("ticker", F.explode(hours).alias("hour")).join(feats, "hour")
-        scored = per_ticker.select(
-            "ticker", "hour", probability(trees.margin(F.col("features"), rounds)).alias("event_probability")
-        )
+        chances = saved_scores(feats, trees, EVENT).select("hour", F.col("probs")[1].alias("event_probability"))
+        per_ticker = tickers.select("ticker", F.explode(hours).alias("hour"))
+        scored = per_ticker.join(chances, "hour").select("ticker", "hour", "event_probability")
         batch_writer(scores_sink)(scored, batch_id)
 
     run_available(firsts.writeStream.foreachBatch(score), checkpoint)

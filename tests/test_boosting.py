@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from signalgrid.operators.boosting import Boosting, Settings, saved_scores
 from signalgrid.plans import boosted
 from signalgrid.plans.common import Run
+from signalgrid.plans.models import event_rows, event_targets
 from signalgrid.sources.files import save_stage
 
 ALL = Settings(classes=3, rate=0.3, depth=3)
@@ -181,7 +182,7 @@ def test_penalties_prune_trees_and_are_reported(spark):
     movements = made_up(spark, ("a",), 600)
     labels = movements.select("ticker", "hour", "split", F.least("class", F.lit(1)).alias("label"))
     labels = labels.union(labels.withColumn("ticker", F.lit("z")))
-    events = boosted.event_rows(labels, movements.select("hour", "features"))
+    events = event_rows(event_targets(labels), movements.select("hour", "features"))
     assert events.count() == 600 and events.selectExpr("sum(size(draws))").first()[0] == 1200
     every = {"row_share": 1.0, "feature_share": 1.0}
     found = boosted.penalized_trees(run, events, movements, boosted.EVENT._replace(**every), boosted.MOVEMENT._replace(**every), rounds=2).collect()

@@ -1,103 +1,42 @@
-"""Boosted-tree models: trees read back from a saved model score like the model itself."""
+"""The event and movement models on made-up rows with a planted signal."""
 
 from __future__ import annotations
 
 import os
 
 import pytest
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from signalgrid.operators.models import (
-    EVENT_PARAMS,
-
-    class_probabilities,
-    fit_binary,
-    load_model,
-    probability,
-    save_model,
-    split_counts,
-    stop_round,
-    with_vectors,
-)
-
-
+from signalgrid.operators.models import best_round, stop_round
 from signalgrid.plans.common import Run
 from signalgrid.plans.models import EventModel, MovementModel, movement_reports, rank_features
 
 
-@pytest.fixture(scope="module")
-def planted(spark):
-    # Made-up rows for the test: the label is 1 exactly when the third feature exceeds 0.5.
-    rows = [(float(i % 7) / 7, float(i % 5) / 5, float((i * 13) % 11) / 11) for i in range(2000)]
-    df = spark.createDataFrame([([a, b, c], int(c > 0.5)) for a, b, c in rows], "features array<double>, y int")
-    return with_vectors(df)
-
-
-def test_saved_trees_reproduce_model_probabilities(spark, planted, scratch_dir):
-    model = fit_binary(planted, "y", EVENT_PARAMS, 8)
-    path = os.path.join(scratch_dir, "planted_model")
-    trees = save_model(spark, model, path)
-    scored = load_model(path).transform(planted).select(
-        vector_to_array("probability").getItem(1).alias("p_model"),
-        probability(trees.margin(F.col("features"))).alias("p_trees"),
-        "y",
-    )
-    rows = scored.collect()
-    assert all(abs(r["p_model"] - r["p_trees"]) < 1e-9 for r in rows)
-    hits = sum((r["p_trees"] > 0.5) == (r["y"] == 1) for r in rows)
-    assert hits / len(rows) > 0.9
-
-
-def test_a_weighted_row_counts_like_repeated_rows(spark, planted):
-    everything = EVENT_PARAMS | {"subsamplingRate": 1.0, "featureSubsetStrategy": "all"}
-    rows = planted.limit(60).withColumn("weight", (F.col("y") + 2).cast("double")).coalesce(1).cache()
-    repeated = rows.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("weight").cast("int"))))
-    fits = [fit_binary(rows, "y", everything, 3, weight="weight"), fit_binary(repeated, "y", everything, 3)]
-    chance = lambda model: [r["p"] for r in model.transform(rows).select(vector_to_array("probability").getItem(1).alias("p")).collect()]
-    assert chance(fits[0]) == pytest.approx(chance(fits[1]))
-
-
-def test_margins_per_round_end_at_the_full_margin(spark, planted, scratch_dir):
-    model = fit_binary(planted, "y", EVENT_PARAMS, 5)
-    trees = save_model(spark, model, os.path.join(scratch_dir, "planted_rounds"))
-    row = planted.select(trees.margins(F.col("features")).alias("m"), trees.margin(F.col("features")).alias("t")).first()
-    assert len(row["m"]) == 5 and row["m"][-1] == pytest.approx(row["t"])
-
-
-def test_class_probabilities_sum_to_one(spark, planted):
-    models = [fit_binary(planted.withColumn("k", (F.col("y") == k).cast("int")), "k", EVENT_PARAMS, 3) for k in (0, 1)]
-    out = class_probabilities(planted, [models[0], models[1], 0.0]).select("probs", "prediction").collect()
-    assert all(abs(sum(r["probs"]) - 1) < 1e-9 and r["prediction"] in (0, 1) for r in out)
-
-
-
 def test_early_stopping_rule():
     assert stop_round([0.5, 0.6] + [0.55] * 10) == 12
     assert stop_round([0.5 + i / 100 for i in range(30)]) is None
+    assert best_round([None, 0.6, 0.7, 0.7]) == 3
 
 
-def test_saved_event_model_gives_the_returned_probabilities(spark, scratch_dir):
+def test_event_model_stops_early_and_scores_again_when_loaded(spark, scratch_dir):
     # Made-up rows for the test: large moves follow a high first feature, with some exceptions.
-    hours = [("EURUSD", i, "train" if i < 340 else "test", int((i * 7 % 10 > 6) ^ (i % 17 == 0)), [float(i * 7 % 10), float(i % 3)]) for i in range(400)]
-    design = spark.createDataFrame(hours, "ticker string, hour int, split string, label int, features array<double>")
+    hours = [(i, "train" if i < 340 else "test", int((i * 7 % 10 > 6) ^ (i % 17 == 0)), [float(i * 7 % 10), float(i % 3)]) for i in range(400)]
+    design = spark.createDataFrame(hours, "hour int, split string, label int, features array<double>")
+    tickers = spark.createDataFrame([("EURUSD",), ("GBPUSD",)], "ticker string")
     run = Run(spark, "", "planted_event_model", os.path.join(scratch_dir, "planted_event"))
-    labels, lags = design.drop("features"), design.select("hour", "features")
+    labels, lags = design.drop("features").crossJoin(tickers), design.select("hour", "features")
     model = EventModel(run, labels, lags)
-    model.train(patience=3, max_rounds=12, first_cap=12)
-    fitted = {r["hour"]: r["event_probability"] for r in model.scored().collect()}
-    assert len(fitted) == 400 and model.trees.rounds == min(model.stop, 50)
+    model.train(patience=3, max_rounds=12)
+    fitted = {(r["ticker"], r["hour"]): r["event_probability"] for r in model.scored().collect()}
+    assert len(fitted) == 800 and model.trees.agg(F.max("round")).first()[0] == min(model.stop, 50)
+    curve = model.curve_frame().collect()
+    assert model.stop - model.best == 3 or model.stop == 12
+    assert len(curve) == 2 * model.stop and {r["round"] for r in curve if r["is_best"]} == {model.best}
+    assert max(r["auc"] for r in curve if r["split"] == "test") > 0.8
 
     again = EventModel(Run(spark, "", "reloaded_event_model"), labels, lags)
     again.load(run.path("event_model"))
-    assert {r["hour"]: r["event_probability"] for r in again.scored().collect()} == fitted
-    direct = load_model(run.path("event_model")).transform(with_vectors(design))
-    for r in direct.select("hour", vector_to_array("probability").getItem(1).alias("p")).collect():
-        assert r["p"] == pytest.approx(fitted[r["hour"]])
-
-
-def test_a_single_class_needs_no_trees(spark):
-    assert split_counts([], spark).count() == 0
+    assert {(r["ticker"], r["hour"]): r["event_probability"] for r in again.scored().collect()} == fitted
 
 
 def movement_rows(spark, classes):
@@ -107,28 +46,22 @@ def movement_rows(spark, classes):
     return spark.createDataFrame(rows, "ticker string, hour int, label int, features array<double>")
 
 
-def test_movement_training_stops_after_its_best_round(spark):
+def test_movement_model_finds_the_planted_signal(spark):
     model = MovementModel(Run(spark, "", "planted_movement"), movement_rows(spark, [0, 1, -1]))
-    curve = model.train_to_best(patience=4, max_rounds=12, first_cap=6).collect()
-    last, best = max(r["round"] for r in curve), {r["round"] for r in curve if r["is_best"]}
-    assert len(best) == 1 and (last - min(best) == 4 or last == 12)
-    assert {(r["split"], r["rows"]) for r in curve} == {("train", 255), ("test", 45)}
-
-    scored = model.scored()
-    wrong = {r["split"]: r["n"] for r in scored.groupBy("split").agg(F.count(F.when(F.col("prediction") != F.col("class"), 1)).alias("n")).collect()}
-    assert {r["split"]: r["errors"] for r in curve if r["is_best"]} == wrong
+    model.train(4)
+    scored = model.scored().persist()
     assert all(abs(r["p_steady"] + r["p_up"] + r["p_down"] - 1) < 1e-9 for r in scored.collect())
+    right = {r["split"]: r["n"] for r in scored.groupBy("split").agg(F.count_if(F.col("prediction") == F.col("class")).alias("n")).collect()}
+    assert right["train"] > 0.85 * 255 and right["test"] > 0.85 * 45
 
     movement_reports(model, scored)
-    accuracy = {r["split"]: r["correct"] for r in spark.read.parquet(model.run.path("accuracy")).collect()}
-    assert accuracy == {"train": 255 - wrong["train"], "test": 45 - wrong["test"]}
+    assert {r["split"]: r["correct"] for r in spark.read.parquet(model.run.path("accuracy")).collect()} == right
     top = rank_features(model.importance(["level", "noise"]), 1).first()
     assert top["feature"] == "level" and top["rank"] == 1
 
 
 def test_movement_model_of_one_class_always_predicts_it(spark):
     model = MovementModel(Run(spark, "", "steady_movement"), movement_rows(spark, [0]))
-    curve = model.train_to_best(patience=2, max_rounds=5, first_cap=5).collect()
-    assert {r["errors"] for r in curve} == {0}
+    model.train(2)
     assert {(r["prediction"], r["p_steady"]) for r in model.scored().collect()} == {(0, 1.0)}
     assert model.importance(["level", "noise"]).count() == 0
