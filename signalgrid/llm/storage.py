@@ -2,11 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from signalgrid.session import work_dir
 
 
+BATCH_BYTES = "4m"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """From now on the session hands texts to Python in small batches.
+
+    The default of 10,000 rows a batch, however long their texts, is held several times over: by
+    the executor, by Python and by what Python returns.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as Parquet to the folder all executors share, and read again."""
     path = work_dir(df.sparkSession, f"llm-{name}")
