@@ -13,13 +13,14 @@ from signalgrid.llm.decontamination import drop_contaminated
 from signalgrid.llm.exact_dedup import drop_exact_copies
 from signalgrid.llm.ngram_join import drop_near_copies
 from signalgrid.llm.source_mix import mixed_documents
-from signalgrid.llm.storage import stored
+from signalgrid.llm.storage import limit_batches, stored
 from signalgrid.llm.toxicity import drop_toxic
 from signalgrid.sources.tables import read_table
 
 
 def harmless(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model, learnt from ``labels``, grades as harmless."""
+    limit_batches(spark)
     return drop_toxic(docs, read_table(spark, sf_dir, "labels"))
 
 
@@ -30,11 +31,13 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def distinct_content(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
+    limit_batches(spark)
     return drop_near_copies(docs)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no passage of ``benchmark``."""
+    limit_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
