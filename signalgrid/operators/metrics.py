@@ -2,9 +2,10 @@
 
 Scores are first reduced to one row per group and distinct score. Cumulative counts over the
 scores in descending order are then built in two levels: the scores of a group are cut into
-buckets at approximate quantiles, bucket totals are summed across buckets (a table of groups
-times buckets), and only the scores within one bucket are ordered together. No task has to
-order all scores of a group, however many rows share a split or a class.
+buckets, bucket totals are summed across buckets (a table of groups times buckets), and only the
+scores within one bucket are ordered together. No task has to order all scores of a group, however
+many rows share a split or a class. The cuts are approximate quantiles, but they are fixed before
+they are used: any cuts give the same sums, as long as every task uses the same ones.
 """
 
 from __future__ import annotations
@@ -24,13 +25,23 @@ def score_counts(df: DataFrame, by: list[str], target: str, score: str) -> DataF
     )
 
 
-def _bucket_of(bounds: Column, score: Column) -> Column:
-    return F.size(F.filter(bounds, lambda b: b < score))
+def _bucket_of(bounds: Column, score: Column, buckets: int) -> Column:
+    """How many of the ascending ``bounds`` lie below ``score``, found by halving."""
+    halves = [1 << i for i in reversed(range(buckets.bit_length()))]
+    below = lambda at: F.coalesce(F.get(bounds, at - 1) < score, F.lit(False))
+    step = lambda at, half: F.when(below(at + half), at + half).otherwise(at)
+    return F.aggregate(F.array(*map(F.lit, halves)), F.lit(0), step)
 
 
 def _bounds(df: DataFrame, by: list[str], score: str, buckets: int, accuracy: int = 10000) -> DataFrame:
+    """Cuts between the buckets of each group, computed here and now.
+
+    Left in the plan they would be computed again for each use and after the loss of an executor,
+    perhaps with another result, and rows would miss their bucket's totals.
+    """
     probs = [i / buckets for i in range(1, buckets)]
-    return df.groupBy(*by).agg(F.percentile_approx(score, probs, accuracy).alias("_bounds"))
+    cuts = df.groupBy(*by).agg(F.percentile_approx(score, probs, accuracy).alias("_bounds"))
+    return df.sparkSession.createDataFrame(cuts.toArrow(), cuts.schema)
 
 
 def cumulative_from_top(counts: DataFrame, by: list[str], buckets: int = BUCKETS) -> DataFrame:
@@ -39,8 +50,8 @@ def cumulative_from_top(counts: DataFrame, by: list[str], buckets: int = BUCKETS
     ``counts`` has one row per group and distinct score (``score_counts``).
     """
     bounds = _bounds(counts, by, "score", buckets)
-    tagged = counts.join(F.broadcast(bounds), by, "left").withColumn(
-        "_b", _bucket_of(F.col("_bounds"), F.col("score"))
+    tagged = counts.join(bounds, by, "left").withColumn(
+        "_b", _bucket_of(F.col("_bounds"), F.col("score"), buckets)
     ).drop("_bounds")
     per_bucket = tagged.groupBy(*by, "_b").agg(F.sum("pos").alias("_bp"), F.sum("neg").alias("_bn"))
     above = Window.partitionBy(*by).orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
@@ -51,7 +62,7 @@ def cumulative_from_top(counts: DataFrame, by: list[str], buckets: int = BUCKETS
         F.coalesce(F.sum("_bn").over(above), F.lit(0)).alias("_on"),
     )
     within = Window.partitionBy(*by, "_b").orderBy(F.col("score").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    joined = tagged.join(F.broadcast(offsets), [*by, "_b"])
+    joined = tagged.join(offsets, [*by, "_b"])
     return joined.select(
         *by,
         "score",
@@ -123,8 +134,8 @@ def binned_roc_auc(df: DataFrame, target: str, score: str, by: list[str], bucket
     bounds = _bounds(df, by, score, buckets)
     t = F.col(target).cast("long")
     binned = (
-        df.join(F.broadcast(bounds), by, "left")
-        .withColumn("_b", _bucket_of(F.col("_bounds"), F.col(score)))
+        df.join(bounds, by, "left")
+        .withColumn("_b", _bucket_of(F.col("_bounds"), F.col(score), buckets))
         .groupBy(*by, "_b")
         .agg(F.sum(t).alias("pos"), F.sum(1 - t).alias("neg"))
     )

@@ -10,6 +10,8 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from signalgrid.operators.metrics import cumulative_from_top, score_counts
+from signalgrid.operators.metrics import roc_auc as exact_auc
 from signalgrid.operators.prices import label_prices
 from signalgrid.plans import metrics, news
 from signalgrid.plans.common import Run
@@ -71,3 +73,15 @@ def test_upsampling_matches_pandas_forward_fill(spark, days):
     want = series.resample("1h").ffill()
     assert list(got["hour"]) == list(want.index)
     assert list(got["value"]) == list(want.astype(int))
+
+
+def test_cumulative_counts_do_not_depend_on_the_cuts(spark):
+    # Made-up scores with many ties, a group of one score and a group without positives.
+    rows = [(g, (i * i) % 97 / 97 if g else 0.5, int(i % 3 == 0 and g < 2)) for g in range(3) for i in range(500)]
+    df = spark.createDataFrame(rows, "g int, score double, y int")
+    counts = score_counts(df, ["g"], "y", "score")
+    expected = sorted((g, s, sum(y for h, t, y in rows if h == g and t >= s), sum(1 - y for h, t, y in rows if h == g and t >= s)) for g, s in {r[:2] for r in rows})
+    for buckets in (2, 7, 256):
+        found = cumulative_from_top(counts, ["g"], buckets)
+        assert sorted((r["g"], r["score"], r["tp"], r["fp"]) for r in found.collect()) == expected
+    assert exact_auc(df.limit(0), "y", "score", ["g"]).count() == 0
