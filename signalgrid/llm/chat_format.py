@@ -78,21 +78,38 @@ def read_turns(formatted: Column) -> Column:
     return F.flatten(F.transform(F.slice(blocks, 1, F.size(blocks) - 1), block))
 
 
-def conversation_digests(turns: DataFrame) -> DataFrame:
-    """Formats all conversations and describes what their formatted text holds when read back.
+def trained_texts(formatted: Column, loss_mask: Column) -> Column:
+    """The texts that a loss mask covers, cut from the formatted conversation and read back, as an array."""
+    begins = F.aggregate(
+        loss_mask,
+        F.struct(F.lit(1).alias("next"), F.array().cast("array<int>").alias("all")),
+        lambda done, run: F.struct((done["next"] + run["chars"]).alias("next"), F.array_append(done["all"], done["next"]).alias("all")),
+        lambda done: done["all"],
+    )
+    runs = F.zip_with(loss_mask, begins, lambda run, begin: F.struct(run["train"].alias("train"), begin.alias("begin"), run["chars"].alias("chars")))
+    return F.transform(F.filter(runs, lambda x: x["train"]), lambda x: _unescape(F.substring(formatted, x["begin"], x["chars"])))
+
+
+def describe_formatted(formatted: DataFrame) -> DataFrame:
+    """What formatted conversations (conv_id, formatted, loss_mask) hold when read back.
 
     Returns conv_id, n_turns, turns_sha256 (role and text of each turn, each followed by a line
-    feed), loss_chars and loss_sha256 (texts trained on, without anything between), and
-    formatted_chars.
+    feed), loss_chars and loss_sha256 (the texts under the loss mask, without anything between),
+    and formatted_chars.
     """
-    read = format_conversations(turns).select("conv_id", "formatted", read_turns(F.col("formatted")).alias("turns"))
-    trained = F.array_join(F.transform(F.filter("turns", lambda x: x["role"] == TRAINED_ROLE), lambda x: x["text"]), "")
+    masked = trained_texts(F.col("formatted"), F.col("loss_mask"))
+    read = formatted.select("conv_id", "formatted", read_turns(F.col("formatted")).alias("turns"), F.array_join(masked, "").alias("trained"))
     lines = F.array_join(F.transform("turns", lambda x: F.concat(x["role"], F.lit("\n"), x["text"], F.lit("\n"))), "")
     return read.select(
         "conv_id",
         F.size("turns").cast("long").alias("n_turns"),
         F.sha2(lines, 256).alias("turns_sha256"),
-        F.length(trained).cast("long").alias("loss_chars"),
-        F.sha2(trained, 256).alias("loss_sha256"),
+        F.length("trained").cast("long").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"),
     )
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Formats all conversations and describes what their formatted text and loss mask hold."""
+    return describe_formatted(format_conversations(turns))

@@ -2,7 +2,9 @@
 
 Trust flows from hosts the rules allow along links (a good site links to good sites); distrust
 flows from blocked hosts against links (who links to a bad site is suspect). Both are
-personalised PageRanks over the same host edges. A host is blocked where distrust outweighs trust.
+personalised PageRanks over the same host edges, and both on the same scale: a host starts with the
+shares of its pages that the rules allow and block, so a few blocked pages don't condemn a site. A
+host is blocked where distrust outweighs trust.
 """
 
 from __future__ import annotations
@@ -16,7 +18,8 @@ from signalgrid.llm.storage import stored
 
 DAMPING = 0.85
 TOLERANCE = 0.001  # largest change of any host's score, as a share of it, at which scores have settled
-BLOCK_AT = 0.5
+BLOCK_AT = 0.5  # share of distrust in a host's two scores above which it is blocked
+BAD_HOST = 0.5  # share of blocked pages from which on a host seeds distrust
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -64,9 +67,7 @@ def host_trust(edges: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE,
     totals = both.groupBy("good", "host").agg(F.sum("links").alias("all_links"))
     flow = stored(both.join(totals, ["good", "host"]).select("good", "host", "next", (F.col("links") / F.col("all_links")).alias("part")), "host-flow")
     start = seeds.select("host", F.explode(F.create_map(F.lit(True), "trust", F.lit(False), "distrust")).alias("good", "score")).where("score > 0")
-    total = start.groupBy("good").agg(F.sum("score").alias("total"))
-    start = stored(start.join(F.broadcast(total), "good").select("good", "host", (F.col("score") / F.col("total")).alias("score")), "host-seeds")
-    kept = start.select("good", "host", (F.col("score") * (1 - damping)).alias("score"), F.lit(0.0).alias("old"))
+    kept = stored(start, "host-seeds").select("good", "host", (F.col("score") * (1 - damping)).alias("score"), F.lit(0.0).alias("old"))
     scores, settled = kept, False
     while not settled:
         moved = flow.join(scores, ["good", "host"]).select("good", F.col("next").alias("host"), (F.col("score") * F.col("part") * damping).alias("score"), F.lit(0.0).alias("old"))
@@ -84,15 +85,17 @@ def judge_urls(pages: DataFrame, links: DataFrame, rules: Sequence[tuple[str, st
 
     ``verdict`` is the fitting rule's, else ``block`` for hosts whose distrust is over BLOCK_AT
     of the two scores together, else ``allow``. A host seeds trust by the share of its pages
-    that rules allow and distrust by the share that they block.
+    that rules allow, and distrust by the share that they block if it is BAD_HOST or more.
 
+    - Repeated pages count again in these shares, and each gets its row.
     - Null URLs and those without ``://`` have an empty host and path, fit no rule and are allowed.
     - Links from or to such URLs, and links within a host, carry no score.
     """
     host, path = url_host(F.col(url_col)), url_path(F.col(url_col))
     judged = pages.select(id_col, host.alias("host"), path.alias("path")).withColumn("fit", fitting_rule(F.col("host"), F.col("path"), rules))
     share = lambda verdict: F.avg(F.when(F.col("fit.verdict") == verdict, 1.0).otherwise(0.0))
-    seeds = judged.where("host <> ''").groupBy("host").agg(share("allow").alias("trust"), share("block").alias("distrust"))
+    bad = F.when(share("block") >= BAD_HOST, share("block")).otherwise(0.0)
+    seeds = judged.where("host <> ''").groupBy("host").agg(share("allow").alias("trust"), bad.alias("distrust"))
     edges = (
         links.select(url_host(F.col("from_url")).alias("a"), url_host(F.col("to_url")).alias("b"))
         .where("a <> b and a <> '' and b <> ''")
