@@ -62,6 +62,12 @@ def hour_ending(ts: Column | str) -> Column:
     return F.date_trunc("hour", c) + F.expr("INTERVAL 1 HOUR")
 
 
+def hour_from(ts: Column | str) -> Column:
+    """The first full hour that is not before ``ts``: 10:00:00 stays, 10:00:01 becomes 11:00."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_trunc("hour", c + F.expr("INTERVAL '0 00:59:59.999999' DAY TO SECOND"))
+
+
 def hours_between(start: Column, end: Column) -> Column:
     """Whole hours from ``start`` to ``end``."""
     return ((F.unix_seconds(end) - F.unix_seconds(start)) / 3600).cast("long")

@@ -65,7 +65,7 @@ def label_prices(
 
 
 def known_prices(closes: DataFrame, keys: DataFrame, start: str = GRID_START, end: str = GRID_END) -> DataFrame:
-    """Hourly ``close`` as known at the time, and ``ret`` to the next hour's.
+    """Hourly ``close`` as known at the time, and ``ret`` and ``ret_pct`` to the next hour's.
 
     A missing close is the last one before it, never a value between it and a later one; it is
     NULL before the first.
@@ -74,7 +74,7 @@ def known_prices(closes: DataFrame, keys: DataFrame, start: str = GRID_START, en
     so_far = Window.partitionBy(*key_cols).orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
     sampled = sample_on_grid(hourly_grid(keys, start, end), closes, key_cols)
     filled = sampled.withColumn("close", F.last("close", ignorenulls=True).over(so_far))
-    return forward_returns(filled, key_cols).select(*key_cols, "hour", "close", "ret")
+    return forward_returns(filled, key_cols).select(*key_cols, "hour", "close", "ret", "ret_pct")
 
 
 def label_from_past(prices: DataFrame, keys: list[str], since: str, threshold: float = THRESHOLD) -> DataFrame:

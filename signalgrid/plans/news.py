@@ -7,7 +7,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalgrid.operators import news
+from signalgrid.functions.time import hour_ending, offset_to_utc
+from signalgrid.operators import news, topics
 from signalgrid.operators.prices import GRID_END, GRID_START
 from signalgrid.plans.common import Run
 from signalgrid.sources.files import write_by_key
@@ -117,3 +118,21 @@ def approx_distinct_articles(spark: SparkSession, data_dir: str, sketch_size: in
 def merged_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article store all batches leave behind, computed in one aggregate."""
     return news.article_store(articles(Run(spark, data_dir, "merged_articles")))
+
+
+def news_topics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Weight of 20 topics per crawl hour, learned from the whole texts of the English articles.
+
+    Of an article's fetches the earliest counts. Writes the model, each topic's heaviest words
+    and the hourly table.
+    """
+    run = Run(spark, data_dir, "news_topics", out_dir)
+    rows = run.table("news_articles").where(F.col("language") == news.SEARCH_LANGUAGE)
+    first = F.min_by(F.struct("crawled", "text"), F.struct("batch_start", "fetch_category")).alias("_a")
+    each = rows.groupBy("uuid").agg(first).select("uuid", hour_ending(offset_to_utc("_a.crawled")).alias("hour"), "_a.text")
+    each = run.save(each, "articles")
+    model = topics.fit_topics(each)
+    if model is not None:
+        model.save(run.path("topic_model"))
+    run.save(topics.topic_words(each, model), "topic_words")
+    return run.save(topics.hourly_topics(topics.topic_shares(each, model)), "hourly_topics")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalgrid.operators.prices import GRID_END, GRID_START, THRESHOLD, label_prices
+from signalgrid.operators import baseline
+from signalgrid.operators.prices import GRID_END, GRID_START, THRESHOLD, known_prices, label_prices
 from signalgrid.operators.timeseries import chronological_split as split_rows
 from signalgrid.plans.common import Run, day_number
 from signalgrid.sources.quotes import clean_quotes, hourly_bars, quote_rejects
@@ -76,3 +77,19 @@ def label_threshold_sweep(spark: SparkSession, data_dir: str, thresholds=SWEEP_T
         F.count(F.when(down, 1)).alias("down"),
         F.count(F.when(~(up | down) | F.col("ret_norm").isNull(), 1)).alias("steady"),
     )
+
+
+def baseline_time_series(
+    spark: SparkSession, data_dir: str, start: str = GRID_START, end: str = GRID_END, out_dir: str | None = None
+) -> DataFrame:
+    """Errors of a linear forecast of each ticker's next return from its last 24, beside a random walk's.
+
+    Prices are those known at the hour. The coefficients are written as a table.
+    """
+    run = Run(spark, data_dir, "baseline_time_series", out_dir)
+    closes = hourly_bars(run.table("fx_quotes", stored_order=True), day_number(start), day_number(end))
+    known = known_prices(closes, run.table("fx_quotes").select("ticker").distinct(), start, end)
+    rows = split_rows(baseline.own_lags(known, "ticker", "ret_pct"), ["ticker"], "hour", TEST_FRACTION)
+    rows = run.save(rows.select("ticker", "split", "ret_pct", "x"), "rows")
+    fitted = run.save(baseline.fit_linear(rows.where("split = 'train'"), "ticker", "ret_pct"), "coefficients")
+    return baseline.forecast_errors(rows, fitted, "ticker", "ret_pct", ["ticker", "split"])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalgrid.functions.time import quote_timestamp
+from signalgrid.functions.time import hour_from, hour_literal, quote_timestamp
 from signalgrid.sources.tables import STORED_ORDER, keep_last_stored
 
 BAR_VALUES = ["open", "high", "low", "close", "vol"]
@@ -46,3 +46,14 @@ def hourly_bars(raw: DataFrame, first_day: int, last_day: int) -> DataFrame:
     )
     bars = with_quote_ts(on_hour).filter(F.col("ts").isNotNull())
     return keep_last_stored(bars.select("ticker", "ts", "close", STORED_ORDER), ["ticker", "ts"], ["close"])
+
+
+def latest_closes(raw: DataFrame, start: str, last_day: int) -> DataFrame:
+    """``(ticker, hour, price)``: the close of the latest bar since the hour before, where there is one.
+
+    Bars before ``start`` count for its hour. Bars without a close are left out; of several for
+    one minute the one stored last wins. One aggregate, reduced in each task before the shuffle.
+    """
+    bars = with_quote_ts(raw.filter((F.col("dtyyyymmdd") <= last_day) & F.col("close").isNotNull())).filter("ts IS NOT NULL")
+    hour = F.greatest(hour_from("ts"), hour_literal(start)).alias("hour")
+    return bars.groupBy("ticker", hour).agg(F.max_by("close", F.struct("ts", STORED_ORDER)).alias("price"))
