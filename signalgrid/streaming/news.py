@@ -8,6 +8,9 @@ Whether a row is on time is decided by the row itself (crawl time against its ba
 not by when it arrives, so no watermark drops rows: files may land in any order. Repeats
 across fetches are removed by streaming de-duplication whose state is the set of distinct
 keys seen, which the session's RocksDB state store keeps on disk.
+
+For feeds that land in fetch order, ``closed_keyword_counts`` and ``category_search_in_order`` use a
+watermark instead: their state holds the last hours only, however long they run.
 """
 
 from __future__ import annotations
@@ -17,9 +20,11 @@ from pyspark.sql import functions as F
 
 from signalgrid.operators import news
 from signalgrid.sources.news import ARTICLE_SCHEMA, flatten_articles, on_time
-from signalgrid.streaming.sinks import batch_writer, latest_per_key, read_batches, run_available
+from signalgrid.streaming.sinks import batch_writer, late_rows, latest_per_key, read_batches, run_available
 
 LOOK_BACK_HOURS = 6
+# An hour longer than the look-back, since hours are named by their end.
+IN_ORDER_DELAY = "7 hours"
 
 
 def read_article_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
@@ -51,6 +56,20 @@ def keyword_counts(spark: SparkSession, source: str, keywords: DataFrame, sink:
     run_available(firsts.writeStream.foreachBatch(write), checkpoint)
 
 
+def closed_keyword_counts(spark: SparkSession, source: str, keywords: DataFrame, sink: str, checkpoint: str, delay: str = IN_ORDER_DELAY) -> int:
+    """Hourly keyword counts of a feed in fetch order, each hour written once, when it is closed.
+
+    An hour is closed once an article ``delay`` later has come; it then leaves the state. Returns the
+    number of rows that came too late for their hour and were left out. Rows that come no later
+    than the look-back after their crawl are never among them.
+    """
+    rows = on_time_articles(read_article_stream(spark, source))
+    matches = news.title_keywords(rows.select("uuid", "title", "crawled_ts"), keywords).withWatermark("hour", delay)
+    # The hour is one of the keys, so a repeat is always in time to meet the state of its first.
+    hourly = matches.dropDuplicates(["hour", "keyword", "uuid"]).groupBy("hour", "keyword").agg(F.count(F.lit(1)).alias("articles"))
+    return late_rows(run_available(hourly.writeStream.outputMode("append").foreachBatch(batch_writer(sink)), checkpoint))
+
+
 def keyword_counts_result(spark: SparkSession, sink: str) -> DataFrame:
     """Current hourly keyword counts from the sink."""
     inc = read_batches(spark, sink)
@@ -90,6 +109,18 @@ def category_search(spark: SparkSession, source: str, taxonomy: DataFrame, sink:
     run_available(new.writeStream.outputMode("update").foreachBatch(batch_writer(sink, ["category"])), checkpoint)
 
 
+def category_search_in_order(spark: SparkSession, source: str, taxonomy: DataFrame, sink: str, checkpoint: str, delay: str = IN_ORDER_DELAY) -> int:
+    """``category_search`` for a feed in fetch order: each article and category is written at its first fetch.
+
+    What was seen is forgotten ``delay`` after its fetch, when the look-back no longer repeats it.
+    Returns the number of rows of fetches that came later than that and were left out.
+    """
+    rows = news.searchable(on_time_articles(read_article_stream(spark, source))).withWatermark("batch_start", delay)
+    found = news.search_categories(rows.select("uuid", "title", "crawled_ts", "batch_start"), taxonomy)
+    firsts = found.dropDuplicatesWithinWatermark(["category", "uuid"]).select("category", "uuid", "title", F.col("crawled_ts").alias("crawled"))
+    return late_rows(run_available(firsts.writeStream.foreachBatch(batch_writer(sink, ["category"])), checkpoint))
+
+
 def category_search_result(spark: SparkSession, sink: str) -> DataFrame:
     return latest_per_key(read_batches(spark, sink), ["category", "uuid"]).select("category", "uuid", "title", "crawled")
 

@@ -46,3 +46,11 @@ def run_available(query_builder, checkpoint: str):
     q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
     return q
+
+
+def late_rows(query) -> int:
+    """Rows that a finished run left out because they came after the watermark.
+
+    Spark keeps the progress of the last ``spark.sql.streaming.numRecentProgressUpdates`` micro-batches.
+    """
+    return sum(state["numRowsDroppedByWatermark"] for progress in query.recentProgress for state in progress["stateOperators"])

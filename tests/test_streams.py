@@ -7,10 +7,13 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from signalgrid.plans.reference_sql import reference_sql
 from signalgrid.sources.news import ARTICLE_SCHEMA
 from signalgrid.sources.tables import read_table
+from signalgrid.sources.terms import keyword_list
 from signalgrid.streaming import news
 from signalgrid.streaming.sinks import batch_writer, read_batches
+from tests.compare import assert_same
 
 
 def test_articles_landed_twice_are_written_once(spark, sf_small):
@@ -34,3 +37,25 @@ def test_replayed_batch_replaces_its_earlier_attempt(spark):
     write(spark.range(4), 0)
     counts = read_batches(spark, path).groupBy("batch_id").agg(F.count("*").alias("n")).collect()
     assert {r["batch_id"]: r["n"] for r in counts} == {0: 4, 1: 5}
+
+
+def test_streams_in_fetch_order_forget_closed_hours(spark, sf_small):
+    d = tempfile.mkdtemp(prefix="stream-")
+    rows = read_table(spark, sf_small, "news_articles").select(ARTICLE_SCHEMA.names)
+    keywords, taxonomy = keyword_list(read_table(spark, sf_small, "news_terms")), read_table(spark, sf_small, "term_categories")
+    bounds = ["2000-01-01", "2025-03-01", "2025-05-01", "2100-01-01"]
+    waves = [rows.where(F.col("batch_start").between(F.lit(a), F.lit(b)) & (F.col("batch_start") < F.lit(b))) for a, b in zip(bounds, bounds[1:])]
+    late = []
+    for i, wave in enumerate([*waves, waves[0]]):  # the first fetches land once more at the end
+        wave.write.parquet(os.path.join(d, "landing", str(i)))
+        late.append(
+            (
+                news.closed_keyword_counts(spark, f"{d}/landing/*", keywords, f"{d}/counts", f"{d}/counts-checkpoint"),
+                news.category_search_in_order(spark, f"{d}/landing/*", taxonomy, f"{d}/found", f"{d}/found-checkpoint"),
+            )
+        )
+    assert late[:3] == [(0, 0)] * 3 and min(late[3]) > 0
+    counts = read_batches(spark, f"{d}/counts")
+    closed = f"SELECT * FROM (SELECT *, max(hour) OVER () AS last FROM ({reference_sql('stream_keyword_counts')})) WHERE hour <= last - INTERVAL 7 HOUR"
+    assert_same(counts.select("hour", "keyword", "articles"), closed, sf_small)
+    assert_same(news.category_search_result(spark, f"{d}/found"), reference_sql("stream_news"), sf_small)
