@@ -1,9 +1,13 @@
-"""Event scores kept current as news lands: each hour whose 24-hour lag window changes is scored.
+"""Event scores kept current as news and quotes land.
 
-Per micro-batch: the new distinct (hour, keyword, article) rows update the hourly counts sink;
+Per micro-batch of news: the new distinct (hour, keyword, article) rows update the hourly counts sink;
 every grid hour within the next 24 hours of a changed hour is due; its lag vector is rebuilt from
-the counts and every instrument is scored with the saved event model. The scores
-sink holds one row per instrument, hour and micro-batch; the latest is current.
+the counts and scored with the saved event model. All instruments share the news, so the scores
+sink holds one row per hour and micro-batch, of which the latest is current, and the score of hours
+without news.
+
+Per micro-batch of quotes: the first and last hour of each instrument in it. An instrument so has
+scores from the first hour it was quoted to the last, whether new or known before.
 """
 
 from __future__ import annotations
@@ -13,19 +17,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalgrid.functions.time import hour_literal
+from signalgrid.functions.time import hour_from, hour_literal
 from signalgrid.operators import news
 from signalgrid.operators.boosting import EVENT, saved_scores
 from signalgrid.operators.features import LAGS, dense_vectors, shared_lags
+from signalgrid.sources.quotes import with_quote_ts
 from signalgrid.streaming.news import keyword_counts_result, on_time_articles, read_article_stream
 from signalgrid.streaming.sinks import batch_writer, latest_per_key, read_batches, run_available
 
+QUOTE_SCHEMA = "ticker string, dtyyyymmdd int, time int"
+
 
 def event_scores(
     spark: SparkSession,
     source: str,
     keywords: DataFrame,
-    tickers: DataFrame,
     model_path: str,
     sink: str,
     checkpoint: str,
@@ -56,19 +62,33 @@ def event_scores(
         sparse = counts.select("hour", (F.col("position") - 1).alias("k"), "articles")
         lagged = shared_lags(dense_vectors(sparse, "k", "articles", width), width, start, end).join(due, "hour", "right")
         zeros = F.array_repeat(F.lit(0.0), width * LAGS)
-        feats = lagged.select("hour", F.coalesce("features", zeros).alias("features"))
-        span = due.agg(F.min("hour").alias("lo"), F.max("hour").alias("hi")).first()
-        if span["lo"] is None:
-            return
-        hours = F.sequence(F.lit(span["lo"]).cast("timestamp"), F.lit(span["hi"]).cast("timestamp"), F.expr("INTERVAL 1 HOUR"))
+        quiet = spark.range(1).select(F.lit(None).cast("timestamp").alias("hour"), zeros.alias("features"))
+        feats = lagged.select("hour", F.coalesce("features", zeros).alias("features")).unionByName(quiet)
         chances = saved_scores(feats, trees, EVENT).select("hour", F.col("probs")[1].alias("event_probability"))
-        per_ticker = tickers.select("ticker", F.explode(hours).alias("hour"))
-        scored = per_ticker.join(chances, "hour").select("ticker", "hour", "event_probability")
-        batch_writer(scores_sink)(scored, batch_id)
+        batch_writer(scores_sink)(chances, batch_id)
 
     run_available(firsts.writeStream.foreachBatch(score), checkpoint)
 
 
-def event_scores_result(spark: SparkSession, sink: str) -> DataFrame:
-    """The current score of every instrument and hour scored so far."""
-    return latest_per_key(read_batches(spark, os.path.join(sink, "scores")), ["ticker", "hour"])
+def quoted_hours(spark: SparkSession, source: str, sink: str, checkpoint: str) -> None:
+    """Processes the quote files available under ``source`` into the hours each instrument is quoted."""
+    stream = with_quote_ts(spark.readStream.schema(QUOTE_SCHEMA).parquet(source)).where("ts IS NOT NULL")
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        spans = df.groupBy("ticker").agg(F.min(hour_from("ts")).alias("first"), F.max(hour_from("ts")).alias("last"))
+        batch_writer(os.path.join(sink, "quoted"))(spans, batch_id)
+
+    run_available(stream.writeStream.foreachBatch(write), checkpoint)
+
+
+def event_scores_result(spark: SparkSession, sink: str, start: str, end: str) -> DataFrame:
+    """The current score of every instrument and hour from its first quote to its last, within the grid.
+
+    Both streams must have run once.
+    """
+    spans = read_batches(spark, os.path.join(sink, "quoted")).groupBy("ticker").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    spans = spans.select("ticker", F.greatest("first", hour_literal(start)).alias("first"), F.least("last", hour_literal(end)).alias("last"))
+    hours = spans.where("first <= last").select("ticker", F.explode(F.expr("sequence(first, last, INTERVAL 1 HOUR)")).alias("hour"))
+    current = latest_per_key(read_batches(spark, os.path.join(sink, "scores")), ["hour"])
+    quiet = current.where("hour IS NULL").first()["event_probability"]
+    return hours.join(current, "hour", "left").select("ticker", "hour", F.coalesce("event_probability", F.lit(quiet)).alias("event_probability"))
