@@ -13,8 +13,9 @@ from signalgrid.llm.decontamination import drop_contaminated
 from signalgrid.llm.exact_dedup import drop_exact_copies
 from signalgrid.llm.ngram_join import drop_near_copies
 from signalgrid.llm.source_mix import mixed_documents
-from signalgrid.llm.storage import limit_batches, stored
+from signalgrid.llm.storage import stored
 from signalgrid.llm.toxicity import drop_toxic
+from signalgrid.session import limit_batches
 from signalgrid.sources.tables import read_table
 
 

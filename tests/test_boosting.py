@@ -9,7 +9,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from signalgrid.operators.boosting import Boosting, Settings, saved_scores
+from signalgrid.operators.boosting import Boosting, Settings, Shared, saved_scores
 from signalgrid.plans import boosted
 from signalgrid.plans.common import Run
 from signalgrid.plans.models import event_rows, event_targets
@@ -118,6 +118,26 @@ def test_continued_training_equals_one_long_fit(spark, store):
     assert sorted(map(tuple, twice.errors().collect())) == sorted(map(tuple, once.errors().where("round > 1").collect()))
 
 
+@pytest.mark.parametrize("group", [None, "ticker"])
+def test_features_kept_once_a_moment_give_the_same_trees(spark, store, group):
+    settings = ALL._replace(row_share=0.5, feature_share=0.7)
+    rows = made_up(spark)
+    whole = Boosting(rows, ["ticker", "hour"], settings, store, group)
+    at = F.col("hour").alias("at")
+    table = rows.where("ticker = 'a'").select(at, F.array(F.col("features")[0], F.col("features")[2]).alias("features"))
+    own = rows.select("ticker", "hour", "split", "class", at, F.array(F.col("features")[1]).alias("features"))
+    parts = Boosting(own, ["ticker", "hour"], settings, store, group, shared=Shared(table, [0, 2]))
+    for model in (whole, parts):
+        model.fit(2)
+        model.fit(1)
+    for grp in range(2 if group else 1):
+        for x, y in zip(plain(whole, grp), plain(parts, grp), strict=True):
+            assert x == pytest.approx(y)
+    probs = lambda model: {(r["ticker"], r["hour"]): r["probs"] for r in model.scores().collect()}
+    found = probs(parts)
+    assert all(p == pytest.approx(found[key]) for key, p in probs(whole).items())
+
+
 def test_a_row_that_stands_for_several_counts_as_each(spark, store):
     settings = ALL._replace(classes=1, row_share=0.5)
     rows = made_up(spark).withColumn("class", F.least("class", F.lit(1)))
