@@ -144,7 +144,10 @@ def _candidate_groups(texts: DataFrame) -> DataFrame:
     """(id, grp): texts joined by chains of shared bands; texts that share none are left out."""
     bands = texts.select("id", F.explode("bands").alias("band"))
     hubs = bands.groupBy("band").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub < last").select("band", "hub")
-    edges = bands.join(hubs, "band").where("id <> hub").select(F.col("id").alias("a"), F.col("hub").alias("b"))
+    near = bands.join(hubs, "band").groupBy("id").agg(F.min("hub").alias("near"), F.collect_set("hub").alias("hubs"))
+    # A text is tied to one hub only, and that hub to the text's others, which a group's texts have in common.
+    ties = near.select(F.explode("hubs").alias("a"), F.col("near").alias("b")).distinct()
+    edges = near.select(F.col("id").alias("a"), F.col("near").alias("b")).union(ties)
     return connected_components(edges).select(F.col("node").alias("id"), F.col("component").alias("grp"))
 
 

@@ -95,3 +95,13 @@ def test_components_of_a_long_chain(spark):
     edges = spark.range(60).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).union(spark.createDataFrame([(100, 101)], "a long, b long"))
     found = {r["node"]: r["component"] for r in connected_components(edges).collect()}
     assert found == {**{i: 0 for i in range(61)}, 100: 100, 101: 100}
+
+
+def test_a_text_is_tied_to_one_hub_however_many_bands_it_shares(spark, monkeypatch):
+    edges = []
+    monkeypatch.setattr(ngram_join, "connected_components", lambda e: edges.append(e) or connected_components(e))
+    # Made-up bands: 300 texts in one group, each sharing four bands with others, and two texts apart.
+    bands = [(i, [i % 2, 10 + i % 3, 20 + i % 5, 30 + i % 7]) for i in range(300)] + [(900, [40]), (901, [40]), (902, [41])]
+    groups = {r["id"]: r["grp"] for r in ngram_join._candidate_groups(spark.createDataFrame(bands, "id long, bands array<long>")).collect()}
+    assert groups == dict.fromkeys(range(300), 0) | {900: 900, 901: 900}
+    assert edges[0].where("a <> b").distinct().count() < 350
