@@ -9,6 +9,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from signalgrid.operators import boosting
 from signalgrid.operators.boosting import Boosting, Settings, Shared, saved_scores
 from signalgrid.plans import boosted
 from signalgrid.plans.common import Run
@@ -138,6 +139,34 @@ def test_features_kept_once_a_moment_give_the_same_trees(spark, store, group):
     assert all(p == pytest.approx(found[key]) for key, p in probs(whole).items())
 
 
+@pytest.mark.parametrize("group", [None, "ticker"])
+def test_nodes_split_by_all_tasks_and_grown_in_one_are_alike(spark, store, monkeypatch, group):
+    settings = ALL._replace(row_share=0.5, feature_share=0.7)
+    rows = made_up(spark).withColumn("at", F.col("hour"))
+    table = rows.where("ticker = 'a'").select("at", F.slice("features", 2, 2).alias("features"))
+    own = rows.withColumn("features", F.slice("features", 1, 1))
+    found = []
+    for cells in (0, 150, boosting.NODE_CELLS):
+        monkeypatch.setattr(boosting, "NODE_CELLS", cells)
+        model = Boosting(own, ["ticker", "hour"], settings, store, group, shared=Shared(table, [1, 2]))
+        model.fit(3)
+        found.append([node for grp in range(2 if group else 1) for node in plain(model, grp)])
+    for other in found[1:]:
+        for x, y in zip(found[0], other, strict=True):
+            assert x == pytest.approx(y)
+
+
+def test_lags_of_shared_signals_are_those_of_their_moment(spark, store):
+    # Made-up signal: the class of an hour is the signal's value two hours before.
+    value = lambda i: float(i * i % 7 % 3) if i >= 0 else 0.0
+    rows = spark.createDataFrame([("a", i, "train", int(value(i - 2)), i, [0.0]) for i in range(300)], "ticker string, hour int, split string, class int, at int, features array<double>")
+    table = spark.createDataFrame([(i, [value(i)]) for i in range(300)], "at int, features array<double>")
+    model = Boosting(rows, ["ticker", "hour"], ALL, store, shared=Shared(table, [1, 2, 3], (1, 2, 3)))
+    model.fit(2)
+    assert {r["feature"] for r in model.trees().where("node = 1").collect()} == {2}
+    assert {(r["errors"], r["rows"]) for r in model.errors().collect()} == {(0, 300)}
+
+
 def test_a_row_that_stands_for_several_counts_as_each(spark, store):
     settings = ALL._replace(classes=1, row_share=0.5)
     rows = made_up(spark).withColumn("class", F.least("class", F.lit(1)))
