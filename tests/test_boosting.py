@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import math
 import os
+import tracemalloc
 from collections import defaultdict
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -167,6 +171,24 @@ def test_lags_of_shared_signals_are_those_of_their_moment(spark, store):
     assert {(r["errors"], r["rows"]) for r in model.errors().collect()} == {(0, 300)}
 
 
+def test_memory_to_split_a_node_does_not_grow_with_its_signals():
+    # Made-up signals: 500, each with 24 lags, of which the first tells the gradient's sign.
+    moments, signals, lags = 2000, 500, np.arange(1, 25)
+    bins = np.random.default_rng(1).integers(0, boosting.BINS, (moments + 24, signals), dtype=np.uint8)
+    at = np.arange(moments)
+    g = np.where(bins[at + 23, 0] > 15, 1.0, -1.0)
+    same = lambda x, kind: pa.array(np.full(moments, x), kind)
+    columns = [*[same(x, pa.int32()) for x in (0, 0, 0, 1)], pa.array(at), same(1, pa.int32()), pa.array(at, pa.int32()), pa.array(g), same(1.0, pa.float64()), pa.array([b""] * moments)]
+    none, chosen = [np.zeros(0, np.int64)], [np.arange(signals * 24)]
+    grow = boosting._grow_nodes(ALL._replace(classes=1, depth=1), 0, none, chosen, chosen, SimpleNamespace(value=boosting.Seen(bins, lags)))
+    tracemalloc.start()
+    nodes = pa.Table.from_batches(grow([pa.RecordBatch.from_arrays(columns, boosting.NODE_ROWS)])).to_pydict()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (nodes["column"], nodes["cut"][0]) == ([-2, -1, -1], 15)
+    assert peak < 100e6
+
+
 def test_a_row_that_stands_for_several_counts_as_each(spark, store):
     settings = ALL._replace(classes=1, row_share=0.5)
     rows = made_up(spark).withColumn("class", F.least("class", F.lit(1)))
